@@ -39,13 +39,13 @@ def strict_integer(c: Column | str) -> Column:
 def parse_bigint(c: Column | str) -> Column:
     """Text -> BIGINT, or null unless it is a sign-and-digits integer in range."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, " \t").try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, F.lit(" \t")).try_cast("bigint"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Text -> INT with the rules of :func:`parse_bigint`."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, " \t").try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, F.lit(" \t")).try_cast("int"))
 
 
 def plain_decimal(c: Column | str, type_name: str) -> Column:
