@@ -124,6 +124,8 @@ def son_local_itemsets(graph: DataFrame, chunks: DataFrame, k: int, s: int) -> D
             allowed = None
         else:
             # Candidates from all chunks' frequent sets; the per-chunk count decides.
+            # The level is written once so the plan stays linear in k.
+            level = materialize(level)
             prev = level.select("items").distinct()
             allowed = prune_candidates(prefix_candidates(prev), prev)
         occ = extend_occurrences(occ, edges.select("basket", "item"), allowed)
