@@ -244,3 +244,8 @@ def itemset_support(itemsets: DataFrame, graph: DataFrame, s: int = 0) -> DataFr
     joined = sets.join(counts, "items", "left")
     out = joined.select("items", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("support"))
     return out.where(F.col("support") >= s) if s > 0 else out
+
+
+def join_containment(itemsets: DataFrame, graph: DataFrame) -> DataFrame:
+    """Set-containment join ``itemset ⊆ basket``; see :func:`containment_join`."""
+    return containment_join(itemsets, graph)
