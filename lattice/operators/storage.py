@@ -39,14 +39,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a reliable checkpoint when a checkpoint folder is set.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Without one the DataFrame is returned unchanged (still correct, only
-    recomputed where it is reused).
+    The written table cuts the lineage like a reliable checkpoint, but is
+    columnar and compressed, and its files split into parallel reads. Without
+    a checkpoint folder the DataFrame is returned unchanged (still correct,
+    only recomputed where it is reused).
     """
     spark = df.sparkSession
-    if checkpoint_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df
+    if not checkpoint_root(spark):
+        return df
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
