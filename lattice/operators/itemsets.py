@@ -50,8 +50,9 @@ def _frequent_edges(graph: DataFrame, s: int) -> DataFrame:
 
 
 def occurrences_of_items(edges: DataFrame) -> DataFrame:
-    """Level-1 occurrences ``(basket, items=[item], last=item)``."""
-    return edges.select("basket", _as_items("item").alias("items"), F.col("item").alias("last"))
+    """Level-1 occurrences ``(basket, items=[item], last=item)``; other columns are kept."""
+    extra = [c for c in edges.columns if c not in ("basket", "item")]
+    return edges.select("basket", *extra, _as_items("item").alias("items"), F.col("item").alias("last"))
 
 
 def extend_occurrences(occ: DataFrame, edges: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
@@ -207,16 +208,20 @@ def frequent_itemsets_all_sizes(graph: DataFrame, s: int) -> DataFrame:
     return result.select("items", F.size("items").cast("int").alias("size"), "support")
 
 
-def containment_join(itemsets: DataFrame, graph: DataFrame) -> DataFrame:
+def containment_join(itemsets: DataFrame, graph: DataFrame, sizes: list[int] | None = None) -> DataFrame:
     """Set-containment join: ``(items, basket)`` for every basket holding the whole set.
 
     Equi-joins only: the sets' prefixes of growing length are matched against
     the baskets' edges, one item at a time, so a basket is only extended along
-    prefixes that some wanted set starts with. Sets may have any sizes.
+    prefixes that some wanted set starts with. Sets may have any sizes;
+    ``sizes`` (the set sizes present, when known) saves a pass over the sets.
     """
     sets = itemsets.select("items").distinct().where(F.size("items") >= 1)
-    sets = materialize(sets)
-    max_k = sets.agg(F.max(F.size("items"))).first()[0]
+    if sizes:
+        max_k = max(sizes)
+    else:
+        sets = materialize(sets)
+        max_k = sets.agg(F.max(F.size("items"))).first()[0]
     if max_k is None:
         return graph.sparkSession.createDataFrame([], "items array<bigint>, basket string")
     wanted_items = sets.select(F.explode("items").alias("item")).distinct()
@@ -232,14 +237,14 @@ def containment_join(itemsets: DataFrame, graph: DataFrame) -> DataFrame:
     return found
 
 
-def itemset_support(itemsets: DataFrame, graph: DataFrame, s: int = 0) -> DataFrame:
+def itemset_support(itemsets: DataFrame, graph: DataFrame, s: int = 0, sizes: list[int] | None = None) -> DataFrame:
     """Exact support of the given sets over the whole graph, kept when ``>= s``.
 
     With ``s = 0`` every given set is returned, sets found in no basket with 0.
     """
     if s < 0:
         raise ValueError("minimum support must not be negative")
-    counts = containment_join(itemsets, graph).groupBy("items").agg(F.count(F.lit(1)).alias("_c"))
+    counts = containment_join(itemsets, graph, sizes).groupBy("items").agg(F.count(F.lit(1)).alias("_c"))
     sets = itemsets.select("items").distinct()
     joined = sets.join(counts, "items", "left")
     out = joined.select("items", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("support"))

@@ -83,10 +83,11 @@ def assign_chunks(graph: DataFrame, n_chunks: int = 3, by: str = "rank") -> Data
 def son_chunks(chunks: DataFrame, s: int) -> DataFrame:
     """Per non-empty chunk: ``chunk, n_baskets, local_threshold = floor(s*n/N)``.
 
-    One row per chunk; N is the sum of the chunk sizes.
+    ``chunks`` holds ``basket, chunk`` (or a graph with a ``chunk`` column);
+    one row per chunk comes out, N being the sum of the chunk sizes.
     """
     _check_k_s(1, s)
-    sizes = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_baskets"))
+    sizes = chunks.groupBy("chunk").agg(F.countDistinct("basket").alias("n_baskets"))
     total = F.sum("n_baskets").over(Window.partitionBy())
     return sizes.select(
         F.col("chunk").cast("int").alias("chunk"),
@@ -95,29 +96,40 @@ def son_chunks(chunks: DataFrame, s: int) -> DataFrame:
     )
 
 
-def son_local_itemsets(graph: DataFrame, chunks: DataFrame, k: int, s: int) -> DataFrame:
+def chunk_thresholds(chunks: DataFrame, s: int) -> dict[int, int]:
+    """``{chunk: max(1, floor(s * n / N))}`` – one entry per chunk, a bounded driver value."""
+    rows = son_chunks(chunks, s).collect()
+    return {int(r["chunk"]): max(1, int(r["local_threshold"])) for r in rows}
+
+
+def _threshold_of(thresholds: dict[int, int]) -> F.Column:
+    """The chunk's threshold as a literal map lookup: no join, stays in generated code."""
+    pairs = []
+    for chunk, t in sorted(thresholds.items()):
+        pairs += [F.lit(chunk), F.lit(t)]
+    return F.create_map(*pairs)[F.col("chunk")]
+
+
+def son_local_itemsets(graph: DataFrame, chunks: DataFrame | None, k: int, s: int) -> DataFrame:
     """Pass one: per chunk, the k-sets held by at least ``t`` of its baskets,
     ``t = max(1, floor(s * n / N))`` for a chunk of ``n`` baskets.
 
-    Returns ``chunk, items, local_support``. Exact within each chunk: the
-    level-wise pruning uses the chunk's own threshold.
+    ``chunks`` maps ``basket -> chunk``; pass None when ``graph`` already has a
+    ``chunk`` column. Returns ``chunk, items, local_support``. Exact within
+    each chunk: the level-wise pruning uses the chunk's own threshold.
     """
     _check_k_s(k, s)
-    thresholds = son_chunks(chunks, s).select(
-        "chunk", F.greatest(F.col("local_threshold"), F.lit(1)).alias("t")
-    )
-    # One row per chunk: a broadcast of n_chunks rows.
-    thresholds = F.broadcast(materialize(thresholds))
-    tagged = graph.join(chunks, "basket")
+    tagged = graph.select("item", "basket", "chunk") if chunks is None else graph.join(chunks, "basket")
+    threshold = _threshold_of(chunk_thresholds(tagged, s))
 
     def frequent(occ: DataFrame) -> DataFrame:
         counted = count_occurrences(occ, ["chunk"], "local_support")
-        return counted.join(thresholds, "chunk").where(F.col("local_support") >= F.col("t")).drop("t")
+        return counted.where(F.col("local_support") >= threshold)
 
     item_counts = tagged.groupBy("chunk", "item").agg(F.count(F.lit(1)).alias("local_support"))
-    frequent_items = item_counts.join(thresholds, "chunk").where(F.col("local_support") >= F.col("t"))
+    frequent_items = item_counts.where(F.col("local_support") >= threshold)
     edges = tagged.join(frequent_items.select("chunk", "item"), ["chunk", "item"], "left_semi")
-    occ = occurrences_of_items(edges.select("basket", "item")).join(chunks, "basket")
+    occ = occurrences_of_items(edges.select("basket", "item", "chunk"))
     level = frequent(occ)
     for size in range(2, k + 1):
         if size == 2:
@@ -149,7 +161,10 @@ def son(graph: DataFrame, k: int, s: int, n_chunks: int = 3, by: str = "hash") -
     Equal to :func:`lattice.operators.itemsets.apriori` for any chunking.
     """
     _check_k_s(k, s)
-    chunks = materialize(assign_chunks(graph, n_chunks, by))
-    local = son_local_itemsets(graph, chunks, k, s)
+    if by == "hash":
+        tagged = graph.withColumn("chunk", F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int"))
+        local = son_local_itemsets(tagged, None, k, s)
+    else:
+        local = son_local_itemsets(graph, materialize(assign_chunks(graph, n_chunks, by)), k, s)
     candidates = materialize(union_candidates(local))
-    return itemset_support(candidates, graph, s)
+    return itemset_support(candidates, graph, s, sizes=[k])

@@ -169,7 +169,7 @@ def itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact support of every pair of frequent items (ceil(N/100)), zeros kept."""
     graph, n = load_graph(spark, data_dir)
     singles = materialize(it.frequent_items(graph, _threshold(n, ITEM_SHARE)))
-    return it.itemset_support(it.candidate_pairs(singles), graph, 0)
+    return it.itemset_support(it.candidate_pairs(singles), graph, 0, sizes=[2])
 
 
 def biclique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
