@@ -159,13 +159,13 @@ def mine_levels(graph: DataFrame, k: int, s: int, checkpoint_levels: bool = Fals
     occ = occurrences_of_items(edges)
     level = count_occurrences(occ).where(F.col("support") >= s)
     for size in range(2, k + 1):
-        if size > 2:
-            # The level feeds both the candidates and the next semi-join; writing it
-            # once keeps the plan linear in k instead of doubling at every level.
-            level = materialize(level)
         allowed = None if size == 2 else prune_candidates(prefix_candidates(level), level)
         occ = extend_occurrences(occ, edges, allowed)
         level = count_occurrences(occ).where(F.col("support") >= s)
+        if size < k:
+            # The level feeds the semi-join below and the next level's candidates;
+            # writing it once keeps the plan linear in k instead of doubling per level.
+            level = materialize(level)
         occ = occ.join(level.select("items"), "items", "left_semi")
         if checkpoint_levels:
             occ = materialize(occ)

@@ -120,7 +120,10 @@ def son_local_itemsets(graph: DataFrame, chunks: DataFrame | None, k: int, s: in
     """
     _check_k_s(k, s)
     tagged = graph.select("item", "basket", "chunk") if chunks is None else graph.join(chunks, "basket")
-    threshold = _threshold_of(chunk_thresholds(tagged, s))
+    thresholds = chunk_thresholds(tagged, s)
+    if not thresholds:
+        return graph.sparkSession.createDataFrame([], "chunk int, items array<bigint>, local_support bigint")
+    threshold = _threshold_of(thresholds)
 
     def frequent(occ: DataFrame) -> DataFrame:
         counted = count_occurrences(occ, ["chunk"], "local_support")
@@ -136,12 +139,13 @@ def son_local_itemsets(graph: DataFrame, chunks: DataFrame | None, k: int, s: in
             allowed = None
         else:
             # Candidates from all chunks' frequent sets; the per-chunk count decides.
-            # The level is written once so the plan stays linear in k.
-            level = materialize(level)
             prev = level.select("items").distinct()
             allowed = prune_candidates(prefix_candidates(prev), prev)
         occ = extend_occurrences(occ, edges.select("basket", "item"), allowed)
         level = frequent(occ)
+        if size < k:
+            # Written once so the plan stays linear in k.
+            level = materialize(level)
         occ = occ.join(level.select("chunk", "items"), ["chunk", "items"], "left_semi")
     return level.select("chunk", "items", "local_support")
 
