@@ -40,12 +40,15 @@ def support_threshold(n: int, divisor: int) -> int:
     return (n + divisor - 1) // divisor
 
 
-def build_baskets(graph: DataFrame) -> DataFrame:
+def build_baskets(edges: DataFrame) -> DataFrame:
     """One row per basket: its distinct items ascending and their number.
 
-    Returns ``basket, items ARRAY<BIGINT>, width INT``.
+    Takes edge rows (repeats and nulls allowed) and deduplicates while
+    grouping: ``collect_set`` removes repeats map-side, so the rows are shuffled
+    once, by basket. Returns ``basket, items ARRAY<BIGINT>, width INT``.
     """
-    return graph.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).select(
+    both = edges.where(F.col("item").isNotNull() & F.col("basket").isNotNull())
+    return both.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select(
         "basket", "items", F.size("items").alias("width")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lattice.operators import bicliques as bq
 from lattice.operators import graph as gr
 from lattice.operators import itemsets as it
+from lattice.operators import recommend as rc
 from lattice.operators import son as sn
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
@@ -42,7 +43,7 @@ def _threshold(n: int, share: int) -> int:
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One adjacency row per basket: ``basket, items, width``."""
-    return gr.build_baskets(gr.edge_graph(edges_table(spark, data_dir)))
+    return gr.build_baskets(edges_table(spark, data_dir).select("item", "basket"))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +177,10 @@ def biclique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frequent pair (ceil(N/500)): number of 2x2 bicliques it yields."""
     graph, n = load_graph(spark, data_dir)
     return bq.biclique_counts(it.frequent_pairs(graph, _threshold(n, PAIR_SHARE)), 2)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules x -> y between items held together by at least ceil(N/500) baskets,
+    with confidence support(x, y) / support(x) of at least one half, and lift."""
+    graph, n = load_graph(spark, data_dir)
+    return rc.association_rules(graph, n, _threshold(n, PAIR_SHARE), 0.5)

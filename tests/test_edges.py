@@ -24,6 +24,7 @@ QUERIES = [
     "son_chunks",
     "son_local_itemsets",
     "union_candidates",
+    "association_rules",
 ]
 
 
