@@ -218,3 +218,12 @@ def test_empty_input(spark):
     assert bq.bicliques_apriori(graph, 2, 2).count() == 0
     assert sn.son(graph, 2, 1).count() == 0
     assert maximal_bicliques(graph).count() == 0
+
+
+def test_max_rows_raises_instead_of_truncating(spark):
+    graph = graph_of(spark, SMALL)
+    assert bq.bicliques_apriori(graph, 2, 2, max_rows=15).count() == 15
+    with pytest.raises(ValueError):
+        bq.bicliques_apriori(graph, 2, 2, max_rows=14)
+    with pytest.raises(ValueError):
+        bq.bicliques_son(graph, 2, 2, max_rows=14)
