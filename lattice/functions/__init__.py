@@ -3,7 +3,6 @@
 from lattice.functions.parsing import (
     csv_fields,
     parse_bigint,
-    parse_decimal,
     parse_int,
     plain_decimal,
     split_fields,
@@ -16,7 +15,6 @@ __all__ = [
     "biclique_line",
     "csv_fields",
     "parse_bigint",
-    "parse_decimal",
     "parse_int",
     "plain_decimal",
     "split_fields",

@@ -8,6 +8,8 @@ reason instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,16 +63,9 @@ def plain_decimal(c: Column | str, type_name: str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(type_name))
 
 
-def parse_decimal(c: Column | str, type_name: str) -> Column:
-    """Like :func:`plain_decimal`; an empty field parses to null without error."""
-    return plain_decimal(c, type_name)
-
-
 def split_fields(line: Column | str, sep: str) -> Column:
     """Split a raw line on every ``sep`` without quoting; trailing empties are kept."""
-    # split() takes a regex; the separators used here are tab and comma.
-    pattern = "\t" if sep == "\t" else sep.replace("|", r"\|")
-    return F.split(_col(line), pattern, -1)
+    return F.split(_col(line), re.escape(sep), -1)
 
 
 def csv_fields(line: Column | str) -> Column:
