@@ -10,7 +10,6 @@ checkpointed because every mining query reads it several times.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lattice.operators import bicliques as bq
 from lattice.operators import graph as gr

@@ -20,7 +20,6 @@ from lattice.operators.maximal import maximal_bicliques as find_maximal
 from lattice.operators.storage import materialize, scratch_path
 from lattice.sources import landed
 from lattice.sources.tables import read_table
-from lattice.functions.formatting import biclique_line
 
 LARGE_CITY = 1_000_000
 MIN_CITIES = 3
@@ -88,11 +87,6 @@ def maximal_bicliques(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_maximal(landed_edge_graph(spark, data_dir), 2, 2)
 
 
-def format_bicliques(bicliques: DataFrame) -> DataFrame:
-    """Add the report line ``{items}{baskets}``."""
-    return bicliques.select("items", "baskets", biclique_line("items", "baskets").alias("line"))
-
-
 # ---- city and country lines -------------------------------------------------
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lattice.plans import reference_sql, streams
 from lattice.streaming import edges as edge_streams
-from lattice.streaming.common import run_available, stream_parquet
+from lattice.streaming.common import run_available
 from tests.compare import assert_same_rows
 
 QUERIES = ["item_support_stream", "edge_dedup_stream", "daily_activity_stream", "frequent_pairs_stream", "city_count_stream"]
