@@ -15,7 +15,7 @@ antecedent item, existing edges are removed with an anti-join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lattice.operators.graph import item_support
@@ -64,3 +64,47 @@ def likely_missing_edges(
         F.col("_best.lift").alias("lift"),
         F.col("_best.antecedent").alias("antecedent"),
     )
+
+
+def holdout_evaluation(
+    graph: DataFrame,
+    min_pair_support: int,
+    min_confidence: float = 0.5,
+    holdout_percent: int = 5,
+    seed: int = 7,
+) -> DataFrame:
+    """How well co-occurrence rules recover edges hidden from them.
+
+    A hash-chosen ``holdout_percent`` of the edges of baskets with at least
+    three items is hidden; rules are learnt from the remaining edges and the
+    scored candidates are compared with the hidden ones. One row per score
+    band of width 0.1: ``band_low, n_predicted, n_hits, precision,
+    n_held_out, recall``, where recall counts hidden edges recovered at a
+    score at least ``band_low``.
+    """
+    widths = graph.groupBy("basket").agg(F.count(F.lit(1)).alias("_w"))
+    picked = F.pmod(F.xxhash64(F.lit(seed), "item", "basket"), F.lit(100)) < holdout_percent
+    tagged = graph.join(widths, "basket").withColumn("_hidden", picked & (F.col("_w") >= 3))
+    hidden = tagged.where("_hidden").select("basket", "item")
+    train = tagged.where(~F.col("_hidden")).select("item", "basket")
+    n_train = train.select("basket").distinct().count()
+    n_hidden = hidden.count()
+    scored = likely_missing_edges(train, n_train, min_pair_support, min_confidence)
+    hits = scored.join(hidden.withColumn("_hit", F.lit(1)), ["basket", "item"], "left")
+    banded = hits.select(
+        (F.floor(F.col("score") * 10) / 10).alias("band_low"),
+        F.coalesce(F.col("_hit"), F.lit(0)).alias("_hit"),
+    ).withColumn("band_low", F.least(F.col("band_low"), F.lit(0.9)))
+    per_band = banded.groupBy("band_low").agg(
+        F.count(F.lit(1)).alias("n_predicted"), F.sum("_hit").cast("bigint").alias("n_hits")
+    )
+    # Cumulative hits from the top band down: a window over at most ten rows.
+    down = Window.orderBy(F.col("band_low").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return per_band.select(
+        F.col("band_low").cast("double").alias("band_low"),
+        F.col("n_predicted").cast("bigint").alias("n_predicted"),
+        "n_hits",
+        (F.col("n_hits") / F.col("n_predicted")).alias("precision"),
+        F.lit(n_hidden).cast("bigint").alias("n_held_out"),
+        (F.sum("n_hits").over(down) / F.lit(max(n_hidden, 1))).alias("recall"),
+    )

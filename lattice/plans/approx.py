@@ -40,3 +40,10 @@ def likely_missing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = materialize(gr.edge_graph(_edges(spark, data_dir)))
     n = gr.n_baskets(graph)
     return rc.likely_missing_edges(graph, n, max(2, gr.support_threshold(n, 500)), 0.5)
+
+
+def missing_edge_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of likely_missing_edges on 5% of edges hidden from it."""
+    graph = materialize(gr.edge_graph(_edges(spark, data_dir)))
+    n = gr.n_baskets(graph)
+    return rc.holdout_evaluation(graph, max(2, gr.support_threshold(n, 500)), 0.5)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lattice.operators import approx as ap
 from lattice.operators import graph as gr
-from lattice.operators.recommend import likely_missing_edges
+from lattice.operators.recommend import holdout_evaluation, likely_missing_edges
 from lattice.plans import approx, reference_sql
 from tests.compare import duckdb_rows
 
@@ -82,3 +82,19 @@ def test_likely_missing_edges_recovers_held_out_edges(spark):
     assert held_out <= predicted
     # no predicted edge already exists
     assert not any(r["item"] in baskets[r["basket"]] for r in found.collect())
+
+
+def test_holdout_evaluation_recovers_bundle_edges(spark):
+    rnd = random.Random(3)
+    rows = []
+    for b in range(400):
+        items = set(rnd.sample(range(100, 400), 2))
+        if b % 2 == 0:
+            items |= {1, 2, 3, 4}
+        rows += [(i, f"b{b}") for i in items]
+    graph = gr.edge_graph(spark.createDataFrame(rows, "item bigint, basket string"))
+    bands = {r["band_low"]: r for r in holdout_evaluation(graph, 10, 0.5, holdout_percent=10).collect()}
+    top = bands[max(bands)]
+    assert top["precision"] > 0.5
+    assert max(r["recall"] for r in bands.values()) > 0.5
+    assert all(r["n_hits"] <= r["n_predicted"] for r in bands.values())
