@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lattice.operators.graph import support_threshold
+from lattice.operators.storage import materialize
 from lattice.streaming.common import latest_rows, publish_batches, read_batches
 
 
@@ -150,25 +151,39 @@ def daily_activity_result(spark: SparkSession, out: str) -> DataFrame:
 # ---- frequent pairs ---------------------------------------------------------
 
 
+EDGE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("basket"), F.lit(EDGE_BUCKETS)).cast("int")
+
+
 def _pair_deltas(out: str):
     """foreachBatch step: new distinct edges and the pair supports they add.
 
     A new edge (i, b) adds one basket to the support of every pair {i, j} with
     j already in b or arriving with it. Only edges of batches before this one
     count as old, so a re-run of a batch recomputes the same output and
-    overwrites it: each batch is applied exactly once.
+    overwrites it: each batch is applied exactly once. Stored edges are
+    partitioned by a hash bucket of the basket, and a batch reads only the
+    buckets its own baskets fall in.
     """
     edges_path = f"{out}/edges"
     deltas_path = f"{out}/pair_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        old = read_batches(spark, edges_path, "item bigint, basket string", before=batch_id).select("item", "basket")
-        new = _both_ends(batch).select("item", "basket").distinct().join(old, ["item", "basket"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
-        new = spark.read.parquet(f"{edges_path}/batch_id={batch_id}")
-        touched = old.join(new.select("basket").distinct(), "basket", "left_semi")
-        n, o = new.alias("n"), touched.alias("o")
+        incoming = materialize(_both_ends(batch).select("item", "basket").distinct().withColumn("bucket", _bucket()))
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most EDGE_BUCKETS values
+        old = read_batches(spark, edges_path, "item bigint, basket string, bucket int", before=batch_id)
+        old = old.where(F.col("bucket").isin(touched)).select("item", "basket")
+        new = incoming.select("item", "basket").join(old, ["item", "basket"], "left_anti")
+        new.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{edges_path}/batch_id={batch_id}"
+        )
+        new = spark.read.parquet(f"{edges_path}/batch_id={batch_id}").select("item", "basket")
+        touched_old = old.join(new.select("basket").distinct(), "basket", "left_semi")
+        n, o = new.alias("n"), touched_old.alias("o")
         with_old = n.join(o, "basket").select(
             F.least("n.item", "o.item").alias("a"), F.greatest("n.item", "o.item").alias("b")
         )
@@ -197,7 +212,7 @@ def start_frequent_pairs(edges: DataFrame, out: str, trigger: dict | None = None
 
 def frequent_pairs_result(spark: SparkSession, out: str, share: int = 500) -> DataFrame:
     """Pairs held by at least ceil(N / share) baskets, N = distinct baskets so far."""
-    edges = read_batches(spark, f"{out}/edges", "item bigint, basket string")
+    edges = read_batches(spark, f"{out}/edges", "item bigint, basket string, bucket int")
     n = edges.select("basket").distinct().count()
     s = max(1, support_threshold(n, share))
     deltas = read_batches(spark, f"{out}/pair_deltas", "a bigint, b bigint, added bigint")
