@@ -15,7 +15,7 @@ so a wide basket only expands over its frequent items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lattice.operators.graph import item_support
@@ -29,7 +29,7 @@ def _check_k_s(k: int, s: int, allow_zero_support: bool = False) -> None:
         raise ValueError(f"minimum support s must be at least 1, got {s}")
 
 
-def _as_items(col: str) -> F.Column:
+def _as_items(col: str) -> Column:
     return F.array(F.col(col))
 
 
@@ -93,7 +93,7 @@ def candidate_pairs(l1: DataFrame) -> DataFrame:
     return a.join(b, F.col("a") < F.col("b"), "inner").select(F.array("a", "b").alias("items"))
 
 
-def _leave_one_out(items: F.Column) -> F.Column:
+def _leave_one_out(items: Column) -> Column:
     """All subsets of ``items`` with one element removed (by position)."""
     return F.transform(
         F.sequence(F.lit(1), F.size(items)),

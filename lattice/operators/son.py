@@ -14,7 +14,7 @@ is an ordinary distributed join and aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lattice.operators.itemsets import (
@@ -102,7 +102,7 @@ def chunk_thresholds(chunks: DataFrame, s: int) -> dict[int, int]:
     return {int(r["chunk"]): max(1, int(r["local_threshold"])) for r in rows}
 
 
-def _threshold_of(thresholds: dict[int, int]) -> F.Column:
+def _threshold_of(thresholds: dict[int, int]) -> Column:
     """The chunk's threshold as a literal map lookup: no join, stays in generated code."""
     pairs = []
     for chunk, t in sorted(thresholds.items()):

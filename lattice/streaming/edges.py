@@ -9,7 +9,7 @@ change log; the current table is the latest row per key of that log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -105,7 +105,7 @@ def edge_dedup_result(spark: SparkSession, out: str) -> DataFrame:
 # ---- daily activity ---------------------------------------------------------
 
 
-def utc_day(ts: str) -> F.Column:
+def utc_day(ts: str) -> Column:
     """The UTC calendar day of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
@@ -154,7 +154,7 @@ def daily_activity_result(spark: SparkSession, out: str) -> DataFrame:
 EDGE_BUCKETS = 64
 
 
-def _bucket() -> F.Column:
+def _bucket() -> Column:
     return F.pmod(F.xxhash64("basket"), F.lit(EDGE_BUCKETS)).cast("int")
 
 
