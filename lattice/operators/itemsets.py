@@ -217,23 +217,29 @@ def containment_join(itemsets: DataFrame, graph: DataFrame, sizes: list[int] | N
     ``sizes`` (the set sizes present, when known) saves a pass over the sets.
     """
     sets = itemsets.select("items").distinct().where(F.size("items") >= 1)
-    if sizes:
-        max_k = max(sizes)
-    else:
+    if not sizes:
         sets = materialize(sets)
-        max_k = sets.agg(F.max(F.size("items"))).first()[0]
-    if max_k is None:
+        # One value per distinct set size: a handful of rows.
+        sizes = [r[0] for r in sets.select(F.size("items")).distinct().collect()]
+    if not sizes:
         return graph.sparkSession.createDataFrame([], "items array<bigint>, basket string")
+    wanted_sizes = set(sizes)
     wanted_items = sets.select(F.explode("items").alias("item")).distinct()
     edges = graph.join(wanted_items, "item", "left_semi")
     occ = occurrences_of_items(edges).join(
         sets.select(F.slice("items", 1, 1).alias("items")).distinct(), "items", "left_semi"
     )
-    found = occ.join(sets, "items", "left_semi").select("items", "basket")
-    for size in range(2, max_k + 1):
+    parts = []
+    if 1 in wanted_sizes:
+        parts.append(occ.join(sets, "items", "left_semi").select("items", "basket"))
+    for size in range(2, max(wanted_sizes) + 1):
         prefixes = sets.where(F.size("items") >= size).select(F.slice("items", 1, size).alias("items"))
         occ = extend_occurrences(occ, edges, prefixes)
-        found = found.unionByName(occ.join(sets, "items", "left_semi").select("items", "basket"))
+        if size in wanted_sizes:
+            parts.append(occ.join(sets, "items", "left_semi").select("items", "basket"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
     return found
 
 
