@@ -51,4 +51,5 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     path = scratch_path(spark, "table")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known: reading it back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
