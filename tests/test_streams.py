@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lattice.plans import reference_sql, streams
+from lattice.streaming import cities as city_streams
 from lattice.streaming import edges as edge_streams
 from lattice.streaming.common import run_available
 from tests.compare import assert_same_rows
@@ -56,3 +57,28 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, scratch_di
     # A third run with nothing new changes nothing.
     run_available(start(source(), out))
     assert_same_rows(result(spark, out), sf001, reference_sql(name))
+
+
+def test_city_count_stream_restart(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf001, "city_text.parquet"))
+    staged = os.path.join(scratch_dir, "staged")
+    for p in range(2):
+        part = lines.where(F.pmod(F.col("line_id"), F.lit(2)) == p).coalesce(1)
+        part.write.parquet(os.path.join(staged, f"part{p}"))
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    out = os.path.join(scratch_dir, "out")
+    countries = spark.read.parquet(os.path.join(sf001, "country_text.parquet"))
+
+    def source():
+        reader = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
+        return reader.option("recursiveFileLookup", "true").parquet(landing)
+
+    os.rename(os.path.join(staged, "part0"), os.path.join(landing, "part0"))
+    run_available(city_streams.start_city_count(source(), countries, out))
+    os.rename(os.path.join(staged, "part1"), os.path.join(landing, "part1"))
+    run_available(city_streams.start_city_count(source(), countries, out))
+    run_available(city_streams.start_city_count(source(), countries, out))
+    assert_same_rows(city_streams.city_count_result(spark, out), sf001, reference_sql("city_count_stream"))
+    rejects = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert rejects.count() == rejects.select("line_id").distinct().count()
