@@ -36,9 +36,10 @@ def _pick_new(closed: DataFrame, tidsets: DataFrame, keys: list[str], known: Dat
     """Distinct new closed sets and one tidset each (every generator of a set has the same tidset)."""
     fresh = closed if known is None else closed.join(known.select("items"), "items", "left_anti")
     rep = fresh.groupBy("items", "support").agg(F.min(F.struct(*keys)).alias("_rep"))
-    rep = rep.select("items", "support", *[F.col(f"_rep.{k}").alias(k) for k in keys])
+    # Written once: both the new sets and their tidsets come from it.
+    rep = materialize(rep.select("items", "support", *[F.col(f"_rep.{k}").alias(k) for k in keys]))
     sets = rep.select("items", "support")
-    tids = tidsets.join(rep.select("items", *keys), keys).select("items", "basket")
+    tids = materialize(tidsets.join(rep.select("items", *keys), keys).select("items", "basket"))
     return sets, tids
 
 
@@ -50,11 +51,11 @@ def maximal_bicliques(graph: DataFrame, min_items: int = 2, min_baskets: int = 2
     if min_items < 2 or min_baskets < 1:
         raise ValueError("min_items must be at least 2 and min_baskets at least 1")
     graph = graph.select("item", "basket")
-    seeds = mine_levels(graph, 2, min_baskets).occurrences.select(F.col("items").alias("seed"), "basket")
+    # Tidsets feed both a closure and the choice of new sets: each is written once.
+    seeds = materialize(mine_levels(graph, 2, min_baskets).occurrences.select(F.col("items").alias("seed"), "basket"))
     closed = _closure(seeds, graph, ["seed"])
     sets, tids = _pick_new(closed, seeds, ["seed"], None)
-    sets, tids = materialize(sets), materialize(tids)
-    all_sets, all_tids = [sets], [tids]
+    all_tids = [tids]
     known = sets
     while not sets.isEmpty():
         ext = tids.join(graph, "basket").where(~F.array_contains("items", F.col("item")))
@@ -64,15 +65,15 @@ def maximal_bicliques(graph: DataFrame, min_items: int = 2, min_baskets: int = 2
             .where(F.col("_c") >= min_baskets)
             .select("items", "item")
         )
-        new_tids = ext.join(grow, ["items", "item"], "left_semi").select(
-            F.col("items").alias("parent"), F.col("item").alias("added"), "basket"
+        new_tids = materialize(
+            ext.join(grow, ["items", "item"], "left_semi").select(
+                F.col("items").alias("parent"), F.col("item").alias("added"), "basket"
+            )
         )
         closed = _closure(new_tids, graph, ["parent", "added"])
         sets, tids = _pick_new(closed, new_tids, ["parent", "added"], known)
-        sets, tids = materialize(sets), materialize(tids)
-        all_sets.append(sets)
         all_tids.append(tids)
-        known = materialize(known.unionByName(sets))
+        known = known.unionByName(sets)
     found_tids = all_tids[0]
     for t in all_tids[1:]:
         found_tids = found_tids.unionByName(t)
