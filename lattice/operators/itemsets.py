@@ -198,9 +198,10 @@ def frequent_itemsets_all_sizes(graph: DataFrame, s: int) -> DataFrame:
     while not level.isEmpty():
         size += 1
         allowed = None if size == 2 else prune_candidates(prefix_candidates(level), level)
-        occ = extend_occurrences(occ, edges, allowed)
+        # The extension is written once; the level's count and the next extension read it.
+        occ = materialize(extend_occurrences(occ, edges, allowed))
         level = materialize(count_occurrences(occ).where(F.col("support") >= s))
-        occ = materialize(occ.join(level.select("items"), "items", "left_semi"))
+        occ = occ.join(level.select("items"), "items", "left_semi")
         levels.append(level)
     result = levels[0]
     for lv in levels[1:]:
