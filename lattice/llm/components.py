@@ -1,0 +1,37 @@
+"""Connected components of an edge table, by alternating star contractions.
+
+Each pass hooks every node's larger neighbours, then its smaller ones, to the
+smallest node it sees (Kiveris et al., SoCC 2014). Nodes only ever group by
+their own id with a minimum, which Spark combines before the shuffle, so a node
+with very many neighbours is no bottleneck.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lattice.operators.storage import materialize
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node on an edge ``a, b``; a component is named by its smallest node."""
+    now = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _state(now)
+    while state[0]:
+        both = now.union(now.select("b", "a")).toDF("a", "b")
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b >= a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.where("a != b").distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        now = materialize(small.where("a != b").distinct())
+        before, state = state, _state(now)
+        if state == before:
+            break
+    nodes = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(now.select("b", "b").distinct())
