@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattice.llm import jaccard, quality, sharding
+from lattice.llm import jaccard, packing, quality, sharding
+from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
 
 
@@ -41,3 +44,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: 0.8 similarity of five-word shingles."""
     return jaccard.link_groups(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(materialize(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"))))
