@@ -141,3 +141,11 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
     ordered = order_rules(docs, rules, text)
     measured = with_measures(docs, text).withColumn("base_failed", F.expr(BASE_RULE))
     return measured.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(rejected_by(ordered).isNull()))
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns only."""
+    # A row number in the condition keeps the optimiser from moving the filter
+    # below the measures, where it would repeat their work for every word.
+    judged = judge(docs, rules, text).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept AND _row >= 0").select(docs.columns)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattice.llm import jaccard, packing, quality, sharding
+from lattice.llm import jaccard, language, packing, quality, secrets, sharding
+from lattice.llm.columns import in_fold
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
 
@@ -55,3 +56,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(materialize(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"))))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", in_fold(F.col("doc_id"), 3, 1))
+    network = language.learn(docs.where("NOT held_out"))
+    found = language.identify(docs.select("doc_id", "held_out", "text"), network)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret found in the documents, by place, with a digest in place of the secret itself."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    forest = secrets.train(secrets.labelled_findings(spark))
+    found = secrets.scan(docs, forest).select("doc_id", F.explode("secrets").alias("s"))
+    digest = F.sha2(F.col("s.secret"), 256).alias("secret_sha256")
+    return found.select("doc_id", "s.start", "s.length", digest, "s.score")
