@@ -1,5 +1,66 @@
-"""Turn raw documents into packed training sequences, stage by stage."""
+"""Turn raw documents into packed training sequences, stage by stage.
+
+Each stage is a function ``(spark, docs, data_dir) -> DataFrame``. ``run`` writes
+a stage's result as Parquet under the shared checkpoint folder and hands the
+written table to the next, so a lost executor costs one stage at most.
+
+    python -c "import corpus_pipeline as p; ...; p.run(spark, '/data/tables')"
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lattice.llm import jaccard, language, packing, quality, secrets
+from lattice.llm.queries import tokenizer_file
+from lattice.operators.storage import materialize
+from lattice.sources.tables import read_table
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents in no recognisable language and label those without a label."""
+    found = language.identify(docs, language.learn(docs)).where(language.accepted())
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality rules reject."""
+    return quality.keep_good(docs)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
+    first = jaccard.link_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct()
+    kept = docs.join(first.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
+    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace secrets in the texts; every document stays."""
+    found = secrets.scan(docs, secrets.train(secrets.labelled_findings(spark)))
+    clean = found.withColumn("text", F.col("redacted")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return clean.select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token pieces of every document and their places in training sequences."""
+    return packing.pack(materialize(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"))))
+
+
+STAGES = [
+    ("language", known_language),
+    ("quality", good_quality),
+    ("near_duplicates", one_of_each_group),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``data_dir``."""
+    docs = read_table(spark, data_dir, "documents")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, data_dir))
+    return docs
