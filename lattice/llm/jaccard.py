@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lattice.llm.components import connected_components
+from lattice.llm.sifting import sift
 from lattice.llm.shingles import mix, shingle_set
 from lattice.operators.storage import materialize
 
@@ -39,8 +40,8 @@ _U = np.uint64
 FEW = 12
 #: Most elements and sets in one block of a family.
 BLOCK_ELEMENTS, BLOCK_SETS = 1 << 18, 1024
-#: Times that a set with many empty partitions is dealt anew.
-DEALS = 8
+#: Times that a set with many empty partitions is dealt anew, and a bound for the tiers.
+DEALS, TIERS = 8, 512
 
 
 class Signatures:
@@ -51,8 +52,8 @@ class Signatures:
         # Smaller sets differ from every similar set in nothing.
         low = next(s for s in range(1, 101) if self.differs(s + self.largest(s)) > 0)
         self.lows = [low]
-        while self.lows[-1] < 1 << 40:
-            self.lows.append(max(self.lows[-1] + 1, self.lows[-1] * 8 // 5))
+        while self.lows[-1] < 1 << 48:
+            self.lows.append(2 * self.lows[-1])
 
     def largest(self, size: int) -> int:
         """Size of the largest set similar to one of ``size``."""
@@ -96,6 +97,13 @@ class Signatures:
                     break
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, which bound what a task holds."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _fingerprint(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements, 99).sum(dtype=_U) + _U(len(elements))], dtype=_U)).view(np.int64)[0])
 
@@ -104,7 +112,7 @@ def _sets(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """``key, size, print`` of every document; equal sets have equal prints, empty ones null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(t.as_py(), width) for t in batch[1]]
             prints = [_fingerprint(s) if len(s) else None for s in sets]
             columns = [batch[0], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.int64())]
@@ -115,35 +123,32 @@ def _sets(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """``sig, print, tier, spare``: the signatures of every document's set."""
+    """``sig, print, spare``: the signatures of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = Signatures(percent)
-        for batch in batches:
+        for batch in _slices(batches):
             sigs, about = [np.empty(0, dtype=_U)], []
             for t in batch[0]:
                 elements = shingle_set(t.as_py(), width)
+                own = _fingerprint(elements)
                 for found, tier, spare in scheme.of(elements):
-                    sigs.append(found)
-                    about.append((_fingerprint(elements), tier, spare, len(found)))
-            table = np.array(about, dtype=np.int64).reshape(-1, 4)
-            wide = np.repeat(table[:, :3], table[:, 3], axis=0)
-            columns = [
-                pa.array(np.concatenate(sigs).view(np.int64)),
-                pa.array(wide[:, 0]),
-                pa.array(wide[:, 1].astype(np.int32)),
-                pa.array(wide[:, 2].astype(np.int32)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["sig", "print", "tier", "spare"])
+                    # The tier takes the last bits, which spares a column.
+                    sigs.append((found & ~_U(TIERS - 1)) | _U(tier))
+                    about.append((own, spare, len(found)))
+            table = np.array(about, dtype=np.int64).reshape(-1, 3)
+            columns = [np.concatenate(sigs).view(np.int64)]
+            columns += [np.repeat(table[:, i].astype(kind), table[:, 2]) for i, kind in enumerate((np.int64, np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sig", "print", "spare"])
 
-    return docs.select(text).mapInArrow(run, "sig long, print long, tier int, spare int")
+    return docs.select(text).mapInArrow(run, "sig long, print long, spare int")
 
 
 def _elements(docs: DataFrame, text: str, width: int) -> DataFrame:
     """``print, elements`` of documents that carry the ``print`` they are wanted for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             prints, sets = [], []
             for wanted, t in zip(batch[0].to_pylist(), batch[1]):
                 elements = shingle_set(t.as_py(), width)
@@ -232,15 +237,16 @@ def link_groups(
     )
     pairs = materialize(pairs)
 
-    many = shared.where(F.col("holders") > FEW)
+    many = shared.where(F.col("holders") > FEW).withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))
     exposed = many.groupBy("print", "tier").agg(F.count("*").alias("_n"), F.min("spare").alias("_spare"))
     exposed = many.join(exposed.where("_n > _spare").select("print", "tier"), ["print", "tier"], "left_semi")
     first = exposed.groupBy("sig").agg(F.min("print").alias("b"))
     families = materialize(connected_components(exposed.join(first, "sig").select(F.col("print").alias("a"), "b")))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).union(families.select("node")).distinct()
-    keys = sets.groupBy("print").agg(F.min("key").alias("_key")).join(wanted, "print")
-    elements = materialize(_elements(docs.join(keys, F.col("key").eqNullSafe(F.col("_key"))), "text", width))
+    keys = materialize(sets.groupBy("print").agg(F.min("key").alias("_key")).join(wanted, "print"))
+    maybe, _ = sift(docs, "key", keys.select("_key"))
+    elements = materialize(_elements(maybe.join(keys, F.col("key").eqNullSafe(F.col("_key"))), "text", width))
 
     left = elements.select(F.col("print").alias("a"), F.col("elements").alias("_a"))
     right = elements.select(F.col("print").alias("b"), F.col("elements").alias("_b"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattice.llm import jaccard, language, packing, quality, secrets, sharding
+from lattice.llm import jaccard, language, packing, pieces, quality, secrets, sharding, toxicity
 from lattice.llm.columns import in_fold
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
@@ -74,3 +74,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.scan(docs, forest).select("doc_id", F.explode("secrets").alias("s"))
     digest = F.sha2(F.col("s.secret"), 256).alias("secret_sha256")
     return found.select("doc_id", "s.start", "s.length", digest, "s.score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", in_fold(F.col("doc_id"), 5, 0))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(F.col("doc_id"), 5, 0))
+    return toxicity.score(docs, toxicity.learn(docs, labels))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -79,4 +79,5 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, dtype=_U)
     for j, weight in enumerate(_powers(0xC2B2AE3D27D4EB4F, n + 1)[1:]):
         total += words[j : len(words) - n + 1 + j] * weight
-    return np.unique(mix(total))
+    total = np.sort(mix(total))
+    return total[np.concatenate(([True], total[1:] != total[:-1]))]
