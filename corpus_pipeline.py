@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lattice.llm import jaccard, language, packing, quality, secrets
 from lattice.llm.queries import tokenizer_file
+from lattice.llm.sifting import sift
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
 
@@ -31,10 +32,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
-    first = jaccard.link_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    groups = materialize(jaccard.link_groups(docs))
+    # Ids to drop, or to look at because several rows carry them.
+    first = F.coalesce(F.min("component_id").eqNullSafe(F.col("doc_id")), F.lit(True))
+    doubtful = groups.groupBy("doc_id").agg(first.alias("_first"), F.count("*").alias("_rows"))
+    doubtful = materialize(doubtful.where("NOT _first OR _rows > 1").select(F.col("doc_id").alias("_id"), "_first"))
+    maybe, clear = sift(docs, "doc_id", doubtful.select("_id"))
+    judged = maybe.join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
-    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+    kept = judged.where("coalesce(_first, true)").withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    return clear.select(docs.columns).union(kept.select(docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
