@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattice.llm import jaccard, language, packing, pieces, quality, secrets, sharding, toxicity
+from lattice.llm import fingerprints, jaccard, language, language_model, packing, pieces, quality, secrets, sharding, toxicity
 from lattice.llm.columns import in_fold
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
@@ -87,3 +87,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.encode(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = language_model.score(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, with their likeness."""
+    return fingerprints.compare_neighbours(read_table(spark, data_dir, "documents"))
