@@ -8,12 +8,14 @@ of them, ``e`` being the partitions beyond ``k + 1``. A set's signatures are
 hashes of its part in single partitions, for its own band and, where a similar
 set may lie there, the next.
 
-Signatures held by few sets give candidate pairs. A signature held by many (a
-passage or a family of near copies) is not expanded. A set that holds at most
-``e`` such signatures and empty partitions still agrees elsewhere with every
-similar set; the other sets form families, and a family is compared block by
-block as a matrix product. No candidate is dropped, and no task sees more than
-two blocks. Equal sets are one set throughout.
+Signatures held by few sets give pairs, which stay if they share as many
+signatures as similar sets must. A signature held by many (a passage or a family
+of near copies) is not expanded. A set that holds at most ``e`` such signatures
+and empty partitions still agrees elsewhere with every similar set; the others
+are joined to the holders of their signatures. What is connected so far is a
+family, and each family is compared block by block as a matrix product. No
+candidate is dropped, and no task sees more than two blocks. Equal sets are one
+set throughout.
 
 Texts without words, null texts included, are linked with nothing. Repeated rows
 are linked by their equal texts. An empty table gives an empty result.
@@ -145,20 +147,19 @@ def _signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFra
 
 
 def _elements(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """``print, elements`` of documents that carry the ``print`` they are wanted for."""
+    """The sets of documents that carry the ``print`` they are wanted for, in ``elements``."""
+    names = ["component", "blocks", "print", "elements"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            prints, sets = [], []
-            for wanted, t in zip(batch[0].to_pylist(), batch[1]):
-                elements = shingle_set(t.as_py(), width)
-                if len(elements) and _fingerprint(elements) == wanted:
-                    prints.append(wanted)
-                    sets.append(elements.view(np.int64))
-            columns = [pa.array(prints, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["print", "elements"])
+            sets = [shingle_set(t.as_py(), width) for t in batch[3]]
+            prints = batch[2].to_pylist()
+            right = pa.array([bool(len(s)) and _fingerprint(s) == p for s, p in zip(sets, prints)], pa.bool_())
+            lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], names).filter(right)
 
-    return docs.select("print", text).mapInArrow(run, "print long, elements array<long>")
+    schema = "component long, blocks int, print long, elements array<long>"
+    return docs.select("component", "blocks", "print", text).mapInArrow(run, schema)
 
 
 def _linked(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +172,10 @@ def _linked(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[n
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
     common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for first in range(0, int(code[-1]) + 1 if len(code) else 0, 2048):
+    codes = int(code[-1]) + 1 if len(code) else 0
+    for first in range(0, codes, 2048):
         a, b = np.searchsorted(code, [first, first + 2048])
-        has = np.zeros((len(sets), 2048), dtype=np.float32)
+        has = np.zeros((len(sets), min(2048, codes - first)), dtype=np.float32)
         has[owner[a:b], code[a:b] - first] = 1
         common += has @ has.T
     link = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
@@ -188,12 +190,10 @@ def _linked(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[n
 
 
 def _family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Edges that join what is linked within each family of ``component, print, elements``."""
-    sizes = members.groupBy("component").agg(F.sum(F.size("elements")).alias("_all"), F.count("*").alias("_n"))
-    blocks = F.ceil(F.greatest(F.col("_all") / BLOCK_ELEMENTS, F.col("_n") / BLOCK_SETS)).cast("int")
-    dealt = members.join(sizes, "component").withColumn("_blocks", blocks)
-    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64("print"), F.col("_blocks")).cast("int"))
-    meets = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+    """Edges that join what is linked within each family of ``component, blocks, print, elements``."""
+    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
+    dealt = members.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meets = dealt.select(
         "component",
         F.least("_own", "_other").alias("i"),
         F.greatest("_own", "_other").alias("j"),
@@ -227,38 +227,36 @@ def link_groups(
     once = held.withColumn("_before", by_sig).where("_before IS NULL OR _before != print").drop("_before")
     shared = materialize(once.withColumn("holders", F.expr("count(*) OVER (PARTITION BY sig)")).where("holders > 1"))
 
-    few = shared.where(F.col("holders") <= FEW).groupBy("sig").agg(F.sort_array(F.collect_list("print")).alias("m"))
+    shared = shared.withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))
+    many = shared.where(F.col("holders") > FEW)
+    left = F.min("spare") - F.count_if(F.col("holders") > FEW)
+    spares = shared.groupBy("print", "tier").agg(left.alias("left"))
+
+    # Pairs that share enough signatures, counting widely held ones as shared.
+    few = shared.where(F.col("holders") <= FEW).groupBy("sig", "tier")
+    lists = few.agg(F.sort_array(F.collect_list("print")).alias("m")).groupBy("m", "tier").agg(F.count("*").alias("n"))
     pairs = (
-        few.select("m")
-        .distinct()
-        .select("m", F.posexplode("m").alias("i", "a"))
-        .select("a", F.explode(F.slice("m", F.col("i") + 2, FEW)).alias("b"))
-        .distinct()
+        lists.select("m", "tier", "n", F.posexplode("m").alias("i", "a"))
+        .select("tier", "n", "a", F.explode(F.slice("m", F.col("i") + 2, FEW)).alias("b"))
+        .groupBy("a", "b", "tier")
+        .agg(F.sum("n").alias("n"))
     )
-    pairs = materialize(pairs)
+    for side in ("a", "b"):
+        pairs = pairs.join(spares.withColumnRenamed("print", side), [side, "tier"]).where("n > left").drop("left")
 
-    many = shared.where(F.col("holders") > FEW).withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))
-    exposed = many.groupBy("print", "tier").agg(F.count("*").alias("_n"), F.min("spare").alias("_spare"))
-    exposed = many.join(exposed.where("_n > _spare").select("print", "tier"), ["print", "tier"], "left_semi")
+    exposed = many.join(spares.where("left < 0"), ["print", "tier"], "left_semi")
     first = exposed.groupBy("sig").agg(F.min("print").alias("b"))
-    families = materialize(connected_components(exposed.join(first, "sig").select(F.col("print").alias("a"), "b")))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).union(families.select("node")).distinct()
-    keys = materialize(sets.groupBy("print").agg(F.min("key").alias("_key")).join(wanted, "print"))
-    maybe, _ = sift(docs, "key", keys.select("_key"))
-    elements = materialize(_elements(maybe.join(keys, F.col("key").eqNullSafe(F.col("_key"))), "text", width))
-
-    left = elements.select(F.col("print").alias("a"), F.col("elements").alias("_a"))
-    right = elements.select(F.col("print").alias("b"), F.col("elements").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    links = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b")))
-        .select("a", "b")
-    )
-    members = families.join(elements, F.col("node") == F.col("print")).select("component", "print", "elements")
-    groups = connected_components(links.union(_family_links(members, percent)))
+    edges = pairs.select("a", "b").union(exposed.join(first, "sig").select(F.col("print").alias("a"), "b"))
+    families = connected_components(edges).withColumnRenamed("node", "print")
+
+    # One document for each set, with the blocks of its family.
+    members = sets.groupBy("print").agg(F.min("key").alias("_key"), F.min("size").alias("size")).join(families, "print")
+    total = members.groupBy("component").agg(F.sum("size").alias("_size"), F.count("*").alias("_n"))
+    blocks = F.ceil(F.greatest(F.col("_size") / BLOCK_ELEMENTS, F.col("_n") / BLOCK_SETS)).cast("int")
+    members = materialize(members.join(total, "component").select("_key", "print", "component", blocks.alias("blocks")))
+    maybe, _ = sift(docs, "key", members.select("_key"))
+    wanted = maybe.join(members, F.col("key").eqNullSafe(F.col("_key")))
+    groups = connected_components(_family_links(_elements(wanted, "text", width), percent))
 
     grouped = sets.where("print IS NOT NULL").join(groups, F.col("print") == F.col("node"), "left")
     grouped = grouped.select("key", "size", F.coalesce("component", "print").alias("_group"))
