@@ -63,7 +63,9 @@ def _bucket(at: Column, bounds: list[int]) -> Column:
     return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda n, step: F.when(fits(n, step), n + step).otherwise(n))
 
 
-def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text", rows_per_range: int = 2000) -> DataFrame:
+def compare_neighbours(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", rows_per_range: int = 2000, most_ranges: int = 1 << 14
+) -> DataFrame:
     """Fingerprints of every document, of its edited text, and their likeness.
 
     The edit replaces the last third of the characters by as many from the
@@ -71,21 +73,26 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text",
     document follows the last one.
 
     Documents are dealt to ranges of keys. Each range also gets the first
-    document of the next, so neighbours meet with a single shuffle.
+    document of the next, so neighbours meet with a single shuffle. A range holds
+    about ``rows_per_range`` documents, or more where that would take over
+    ``most_ranges``; they are sorted and read as a stream.
     """
     lowest = -(1 << 63)
     rows = docs.select(F.coalesce(F.col(key), F.lit(lowest)).cast("bigint").alias("at"), F.col(key), text)
-    n = max(1, rows.count() // rows_per_range)
+    n = min(max(1, rows.count() // rows_per_range), most_ranges)
     cuts = [i / n for i in range(1, n)]
     bounds = sorted({int(q) for q in rows.approxQuantile("at", cuts, 0.1 / n)}) if cuts else []
     dealt = rows.withColumn("range", _bucket(F.col("at"), bounds))
-    heads = sorted((r[0], r[1]) for r in dealt.groupBy("range").agg(F.max("at")).collect())
-    # A range is followed by the one below it, and the lowest by the highest.
-    after = {at: heads[(i + 1) % len(heads)][0] for i, (_, at) in enumerate(heads)}
-    leads = F.create_map(*[F.lit(v) for pair in after.items() for v in pair]) if after else F.lit(None)
+    tops = dict(dealt.groupBy("range").agg(F.max("at")).collect())
+    # A range is followed by the next lower one with documents, and the lowest by the highest.
+    used = sorted(tops)
+    after = {r: used[(i + 1) % len(used)] for i, r in enumerate(used)}
+    numbers = range(len(bounds) + 1)
+    top = F.array(*[F.lit(tops.get(i)).cast("bigint") for i in numbers])
+    gets = F.array(*[F.lit(after.get(i)).cast("int") for i in numbers])
     own = F.struct("range", F.lit(0).alias("tail"))
-    copy = F.struct(F.get(F.array(leads[F.col("at")]), F.lit(0)).cast("int").alias("range"), F.lit(1).alias("tail"))
-    places = F.filter(F.array(own, copy), lambda p: p["range"].isNotNull()) if after else F.array(own)
+    copy = F.struct(F.get(gets, "range").alias("range"), F.lit(1).alias("tail"))
+    places = F.when(F.get(top, "range") == F.col("at"), F.array(own, copy)).otherwise(F.array(own))
     sent = dealt.select("at", key, text, F.explode(places).alias("p")).select("p.*", "at", key, text)
     order = ["range", "tail", F.desc("at"), F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))]
     ranged = sent.repartition("range").sortWithinPartitions(*order)

@@ -6,9 +6,10 @@ Hinton, ICML 2007). Training is by noise-contrastive estimation in numpy. Every
 task learns from its share of the documents, and the weights are averaged, so
 all training documents take part, half of them in each of two rounds.
 
-The model knows the most frequent words. All others form one class, within
-which a word has its smoothed share of the corpus counts, so probabilities sum
-to one over every possible word. One matrix product gives the normalising sums
+The model knows the most frequent words. All others form classes by their
+ending, which tells much about grammar and language. Within a class a word has
+its smoothed share of the corpus counts, and one share is left for all words
+never seen. One matrix product gives the normalising sums
 of all contexts, after which scoring a token is a lookup.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Each
@@ -18,6 +19,8 @@ rows get equal scores. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,10 +32,11 @@ from pyspark.sql import functions as F
 from lattice.operators.storage import materialize
 
 END = b""
-#: Words with vectors of their own, and words whose counts every task holds. The
-#: latter are at most ``LONGEST`` bytes long, which bounds what is sent out.
-CLASSES, HELD, LONGEST = 1000, 1 << 17, 64
-SIZE, NOISE, BATCH = 16, 128, 2048
+#: Words with vectors of their own, classes of other words, and words whose counts
+#: every task holds. The latter are at most ``LONGEST`` bytes long, which bounds what is sent out.
+CLASSES, ENDINGS, HELD, LONGEST = 900, 100, 1 << 17, 64
+#: A task takes at least ``STEPS`` steps, however few texts it has.
+SIZE, NOISE, BATCH, STEPS = 16, 128, 2048, 300
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -40,6 +44,11 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
+def ending(word: bytes) -> int:
+    """The class of a word without a vector of its own."""
+    return zlib.crc32(word[-2:]) % ENDINGS
+
+
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n``: how often each token occurs in ``docs``."""
 
@@ -83,9 +92,10 @@ class LogBilinear:
         self.bias, self.position = rows[:-1, -1].copy(), rows[-1, :-1].reshape(2, SIZE).copy()
 
     def train(self, grams: np.ndarray, times: np.ndarray, rate: float) -> None:
-        """One pass over ``grams`` (second to last word, last word, next word) seen ``times`` often."""
+        """Learn from ``grams`` (second to last word, last word, next word) seen ``times`` often."""
         rng = np.random.default_rng(len(grams))
-        order = rng.permutation(len(grams))
+        passes = math.ceil(STEPS * BATCH / max(len(grams), BATCH))
+        order = np.concatenate([rng.permutation(len(grams)) for _ in range(passes)])
         weights = [self.context, self.target, self.bias, self.position]
         past = [np.full_like(w, 1e-6) for w in weights]
         log_noise = np.log(NOISE * self.share)
@@ -131,16 +141,16 @@ def _contexts(ids: np.ndarray, start: int) -> np.ndarray:
 
 
 def fit(docs: DataFrame, number: dict[bytes, int], counts: np.ndarray, text: str = "text", rounds: int = 2) -> LogBilinear:
-    """A model of all ``docs``; ``number`` and ``counts`` describe the classes, the last one for other words."""
+    """A model of all ``docs``; ``number`` holds the words with a class of their own, ``counts`` all classes."""
     model = LogBilinear(counts)
-    other, rate = model.n - 1, 0.1
+    rate = 0.1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, seen = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
             parts = [keys]
             for t in batch[0]:
-                ids = np.array([number.get(w, other) for w in tokens(t.as_py())], dtype=np.int64)
+                ids = np.array([number[w] if w in number else len(number) + ending(w) for w in tokens(t.as_py())])
                 parts.append(_contexts(ids, model.n) @ np.array([1 << 20, 1 << 10, 1]))
             old = len(keys)
             keys, place = np.unique(np.concatenate(parts), return_inverse=True)
@@ -175,13 +185,19 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
     held = {bytes(r[0]): i for i, r in enumerate(common)}
     held_counts = np.array([r[1] for r in common], dtype=np.int64)
     classes = min(CLASSES, len(common))
-    other_tokens = all_tokens - int(held_counts[:classes].sum())
     number = {w: i for w, i in held.items() if i < classes}
-    model = fit(training, number, np.append(held_counts[:classes], other_tokens), text)
+    # Tokens and distinct words of each ending, without the words that have classes of their own.
+    others = np.zeros((ENDINGS, 2), dtype=np.int64)
+    endings = counts.groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int")).agg(F.sum("n"), F.count("*"))
+    for at, n, words in endings.collect():
+        others[at] = n, words
+    for word, i in number.items():
+        others[ending(word)] -= held_counts[i], 1
+    model = fit(training, number, np.append(held_counts[:classes], others[:, 0]), text)
     parts, totals = model.tables()
     logs = np.append(np.log10(held_counts + 1), 0.0)
     base_unit = float(np.log10(all_tokens + all_words + 1))
-    other_unit = float(np.log10(other_tokens + all_words - classes + 1))
+    other_unit = np.log10(others.sum(axis=1) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -192,11 +208,12 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
                     words = tokens(t.as_py())
                     at = np.array([held.get(w, -1) for w in words])
                     rare.append(list(Counter(words[i] for i in np.flatnonzero(at < 0)).items()))
-                    ids = np.where((at < 0) | (at >= classes), classes, at)
+                    ends = [ending(w) if i < 0 or i >= classes else 0 for w, i in zip(words, at.tolist())]
+                    outside = (at < 0) | (at >= classes)
+                    ids = np.where(outside, classes + np.array(ends), at)
                     far, near, word = _contexts(ids, model.n).T
                     likely = parts[0][near, word] + parts[1][far, word] - totals[near, far]
-                    outside = ids == classes
-                    inner = logs[at[outside]].sum() - outside.sum() * other_unit
+                    inner = (logs[at] - other_unit[ends])[outside].sum()
                     base = logs[at].sum() - len(at) * base_unit
                     found.append((len(at), (at >= 0).sum(), base, likely.sum(dtype=np.float64) / np.log(10) + inner))
                 n, known, base, own = zip(*found)

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lattice.llm.columns import words_of
+from lattice.llm.columns import set_apart, words_of
 from lattice.operators.storage import materialize
 
 SYMBOLS = "[#*$%&|<>]"
@@ -66,7 +66,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     with equal hashes are sorted. ``n_dup_lines`` counts the lines with a word
     that equal an earlier line.
     """
-    kept = [c for c in docs.columns if c not in MEASURES]
+    docs, own = set_apart(docs.drop(*(c for c in MEASURES if c != text)), text)
+    kept = docs.columns
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
         *kept,
@@ -100,7 +101,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     starts = F.sort_array(F.transform(again, lambda w: w["i"]))
     measured = found.withColumn("n_repeat_words", F.coalesce(_covered(starts, 3), F.lit(0).cast("bigint")))
-    return measured.select(*kept, *MEASURES)
+    return measured.select(*own, *MEASURES)
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", sample_rows: int = 2000) -> list[Rule]:
@@ -147,5 +148,6 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "tex
     """The documents that ``judge`` keeps, with their own columns only."""
     # A row number in the condition keeps the optimiser from moving the filter
     # below the measures, where it would repeat their work for every word.
+    docs, own = set_apart(docs, text)
     judged = judge(docs, rules, text).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept AND _row >= 0").select(docs.columns)
+    return judged.where("kept AND _row >= 0").select(own)

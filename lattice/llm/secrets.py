@@ -19,6 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lattice.llm.columns import set_apart
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
 #: Stands around candidates while a text is taken apart.
 MARK = "\x01"
@@ -133,7 +135,8 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "
 
     ``start`` counts characters from 0. Both replace columns of those names.
     """
-    kept = [c for c in docs.columns if c not in ("secrets", "redacted")]
+    docs, own = set_apart(docs.drop("secrets", "redacted"), text)
+    kept = docs.columns
     clean = F.translate(F.coalesce(F.col(text), F.lit("")), MARK, " ")
     marked = F.regexp_replace(clean, CANDIDATE, f"{MARK}$0{MARK}")
     parts = docs.select(*kept, F.split(marked, MARK).alias("_parts"))
@@ -152,7 +155,7 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "
     )
     hidden = F.transform("_parts", lambda p, i: F.when(F.exists("_kept", lambda c: c["i"] == i), "[secret]").otherwise(p))
     return judged.select(
-        *kept,
+        *own,
         F.coalesce(F.transform("_kept", finding), F.array()).alias("secrets"),
         F.when(F.size("_kept") > 0, F.array_join(hidden, "")).otherwise(F.col(text)).alias("redacted"),
     )
