@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattice.llm import jaccard, language, packing, quality, secrets
+from lattice.llm.columns import set_apart
 from lattice.llm.queries import tokenizer_file
 from lattice.llm.sifting import sift
 from lattice.operators.storage import materialize
@@ -21,8 +22,9 @@ from lattice.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language and label those without a label."""
+    docs, own = set_apart(docs, "text", "lang")
     found = language.identify(docs, language.learn(docs)).where(language.accepted())
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(own)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,6 +34,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
+    docs, own = set_apart(docs, "doc_id", "text", "source")
     groups = materialize(jaccard.link_groups(docs))
     # Ids to drop, or to look at because several rows carry them.
     first = F.coalesce(F.min("component_id").eqNullSafe(F.col("doc_id")), F.lit(True))
@@ -41,14 +44,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     judged = maybe.join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
     kept = judged.where("coalesce(_first, true)").withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-    return clear.select(docs.columns).union(kept.select(docs.columns))
+    return clear.select(own).union(kept.select(own))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
+    docs, own = set_apart(docs, "text", "n_chars")
     found = secrets.scan(docs, secrets.train(secrets.labelled_findings(spark)))
     clean = found.withColumn("text", F.col("redacted")).withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return clean.select(docs.columns)
+    return clean.select(own)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
