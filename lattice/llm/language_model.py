@@ -36,7 +36,7 @@ END = b""
 #: every task holds. The latter are at most ``LONGEST`` bytes long, which bounds what is sent out.
 CLASSES, ENDINGS, HELD, LONGEST = 900, 100, 1 << 17, 64
 #: A task takes at least ``STEPS`` steps, however few texts it has.
-SIZE, NOISE, BATCH, STEPS = 16, 128, 2048, 300
+SIZE, NOISE, BATCH, STEPS = 16, 64, 2048, 80
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -96,14 +96,15 @@ class LogBilinear:
         rng = np.random.default_rng(len(grams))
         passes = math.ceil(STEPS * BATCH / max(len(grams), BATCH))
         order = np.concatenate([rng.permutation(len(grams)) for _ in range(passes)])
-        weights = [self.context, self.target, self.bias, self.position]
+        weights = [w.astype(np.float32) for w in (self.context, self.target, self.bias, self.position)]
+        self.context, self.target, self.bias, self.position = weights
         past = [np.full_like(w, 1e-6) for w in weights]
-        log_noise = np.log(NOISE * self.share)
+        log_noise = np.log(NOISE * self.share).astype(np.float32)
         for first in range(0, len(order), BATCH):
-            step = rate * (1 - first / len(order))
+            step = np.float32(rate * (1 - first / len(order)))
             rows = order[first : first + BATCH]
             before = grams[rows, 1], grams[rows, 0]
-            word, weight = grams[rows, 2], times[rows] / times[rows].sum()
+            word, weight = grams[rows, 2], (times[rows] / times[rows].sum()).astype(np.float32)
             noise = rng.choice(self.n, NOISE, p=self.share)
             hidden = sum(self.position[i] * self.context[h] for i, h in enumerate(before))
             real = np.einsum("ij,ij->i", hidden, self.target[word]) + self.bias[word] - log_noise[word]
