@@ -98,8 +98,8 @@ def basket_width_profile(graph: DataFrame) -> DataFrame:
         .select(
             "width",
             "n_baskets",
-            (F.col("n_baskets") * (w * (w - 1) / 2).cast("bigint")).alias("n_pairs"),
-            (F.col("n_baskets") * (w * (w - 1) * (w - 2) / 6).cast("bigint")).alias("n_triples"),
+            (F.col("n_baskets") * F.call_function("div", w * (w - 1), F.lit(2))).alias("n_pairs"),
+            (F.col("n_baskets") * F.call_function("div", w * (w - 1) * (w - 2), F.lit(6))).alias("n_triples"),
         )
     )
 

@@ -215,13 +215,17 @@ def containment_join(itemsets: DataFrame, graph: DataFrame, sizes: list[int] | N
     Equi-joins only: the sets' prefixes of growing length are matched against
     the baskets' edges, one item at a time, so a basket is only extended along
     prefixes that some wanted set starts with. Sets may have any sizes;
-    ``sizes`` (the set sizes present, when known) saves a pass over the sets.
+    ``sizes`` (the set sizes present, when known) saves a pass over the sets; a
+    set of another size is an error.
     """
     sets = itemsets.select("items").distinct().where(F.size("items") >= 1)
     if not sizes:
         sets = materialize(sets)
         # One value per distinct set size: a handful of rows.
         sizes = [r[0] for r in sets.select(F.size("items")).distinct().collect()]
+    else:
+        known = F.size("items").isin(list(sizes))
+        sets = sets.where(F.when(known, True).otherwise(F.raise_error(F.lit("an item set has a size not in sizes"))))
     if not sizes:
         return graph.sparkSession.createDataFrame([], "items array<bigint>, basket string")
     wanted_sizes = set(sizes)

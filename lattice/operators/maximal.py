@@ -11,7 +11,9 @@ grows), and the loop ends when a round finds nothing new.
 
 Tidsets are kept in long form – ``(set, basket)`` rows – so a set held by a
 huge number of baskets is spread over tasks like any other rows; closures
-are computed with a join on ``basket`` and a count per ``(set, item)``.
+are computed with a join on ``basket`` and a count per ``(set, item)``. The join
+goes through the frequent pairs of a set's first item, so a very wide basket
+brings in only the items that can belong to the set.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lattice.operators.itemsets import mine_levels
+from lattice.operators.bicliques import frequent_occurrences
 from lattice.operators.storage import materialize
 
 
-def _closure(tidsets: DataFrame, graph: DataFrame, keys: list[str]) -> DataFrame:
+def _beside(tidsets: DataFrame, near: DataFrame, first: str) -> DataFrame:
+    """Each row of ``tidsets`` with every ``item`` of its basket that is ``near`` the first item of its set."""
+    return tidsets.withColumn("first", F.col(first)[0]).join(near, ["basket", "first"]).drop("first")
+
+
+def _closure(tidsets: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
     """For tidsets ``keys..., basket``: ``keys..., items, support`` where items are
     the items held by every basket of the tidset (sorted) and support its size."""
     sizes = tidsets.groupBy(*keys).agg(F.count(F.lit(1)).alias("support"))
-    hits = tidsets.join(graph, "basket").groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("_c"))
+    hits = _beside(tidsets, near, keys[0]).groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("_c"))
     common = hits.join(sizes, keys).where(F.col("_c") == F.col("support"))
     return common.groupBy(*keys, "support").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
@@ -52,13 +59,16 @@ def maximal_bicliques(graph: DataFrame, min_items: int = 2, min_baskets: int = 2
         raise ValueError("min_items must be at least 2 and min_baskets at least 1")
     graph = graph.select("item", "basket")
     # Tidsets feed both a closure and the choice of new sets: each is written once.
-    seeds = materialize(mine_levels(graph, 2, min_baskets).occurrences.select(F.col("items").alias("seed"), "basket"))
-    closed = _closure(seeds, graph, ["seed"])
+    seeds = materialize(frequent_occurrences(graph, 2, min_baskets).select(F.col("items").alias("seed"), "basket"))
+    one, other = F.col("seed")[0], F.col("seed")[1]
+    ways = F.array(*[F.struct(a.alias("first"), b.alias("item")) for a in (one, other) for b in (one, other)])
+    near = materialize(seeds.select("basket", F.explode(ways).alias("w")).select("basket", "w.*").distinct())
+    closed = _closure(seeds, near, ["seed"])
     sets, tids = _pick_new(closed, seeds, ["seed"], None)
     all_tids = [tids]
     known = sets
     while not sets.isEmpty():
-        ext = tids.join(graph, "basket").where(~F.array_contains("items", F.col("item")))
+        ext = _beside(tids, near, "items").where(~F.array_contains("items", F.col("item")))
         grow = (
             ext.groupBy("items", "item")
             .agg(F.count(F.lit(1)).alias("_c"))
@@ -70,7 +80,7 @@ def maximal_bicliques(graph: DataFrame, min_items: int = 2, min_baskets: int = 2
                 F.col("items").alias("parent"), F.col("item").alias("added"), "basket"
             )
         )
-        closed = _closure(new_tids, graph, ["parent", "added"])
+        closed = _closure(new_tids, near, ["parent", "added"])
         sets, tids = _pick_new(closed, new_tids, ["parent", "added"], known)
         all_tids.append(tids)
         known = known.unionByName(sets)

@@ -92,7 +92,8 @@ def son_chunks(chunks: DataFrame, s: int) -> DataFrame:
     return sizes.select(
         F.col("chunk").cast("int").alias("chunk"),
         F.col("n_baskets").cast("bigint").alias("n_baskets"),
-        F.floor(F.lit(s) * F.col("n_baskets") / total).cast("bigint").alias("local_threshold"),
+        # Integer division; the product can exceed a BIGINT.
+        F.call_function("div", F.lit(s).cast("decimal(19,0)") * F.col("n_baskets"), total).alias("local_threshold"),
     )
 
 

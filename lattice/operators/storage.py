@@ -43,12 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The written table cuts the lineage like a reliable checkpoint, but is
     columnar and compressed, and its files split into parallel reads. Without
-    a checkpoint folder the DataFrame is returned unchanged (still correct,
-    only recomputed where it is reused).
+    a checkpoint folder this is an error.
     """
     spark = df.sparkSession
-    if not checkpoint_root(spark):
-        return df
     path = scratch_path(spark, "table")
     df.write.parquet(path)
     # The schema is known: reading it back needs no footer inference.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lattice.operators import bicliques as bq
 from lattice.operators import graph as gr
 from lattice.operators import upsert as up
-from lattice.operators.itemsets import mine_levels
 from lattice.operators.maximal import maximal_bicliques as find_maximal
 from lattice.operators.storage import materialize, scratch_path
 from lattice.sources import landed
@@ -73,13 +72,12 @@ def bicliques_apriori(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bicliques_son(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 2-item x 2-basket biclique of the landed edge list, via two-pass mining."""
-    return bq.bicliques_son(landed_edge_graph(spark, data_dir), 2, 2, n_chunks=3, by="hash")
+    return bq.bicliques_son(landed_edge_graph(spark, data_dir), 2, 2)
 
 
 def expand_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 3-item x 2-basket biclique of the landed edge list."""
-    level = mine_levels(landed_edge_graph(spark, data_dir), 3, 2)
-    return bq.expand_combinations(level.occurrences, 2)
+    return bq.bicliques_apriori(landed_edge_graph(spark, data_dir), 3, 2)
 
 
 def maximal_bicliques(spark: SparkSession, data_dir: str) -> DataFrame:

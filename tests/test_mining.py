@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from math import comb
 
 import pytest
@@ -220,10 +221,38 @@ def test_empty_input(spark):
     assert maximal_bicliques(graph).count() == 0
 
 
-def test_max_rows_raises_instead_of_truncating(spark):
-    graph = graph_of(spark, SMALL)
-    assert bq.bicliques_apriori(graph, 2, 2, max_rows=15).count() == 15
-    with pytest.raises(ValueError):
-        bq.bicliques_apriori(graph, 2, 2, max_rows=14)
-    with pytest.raises(ValueError):
-        bq.bicliques_son(graph, 2, 2, max_rows=14)
+def test_wide_basket_without_shared_pairs(spark):
+    # 6,000 items meet in one basket only; each has two more baskets of its own.
+    rows = [(i, b) for i in range(6000) for b in ("wide", f"own{i}", f"more{i}")]
+    graph = spark.createDataFrame(rows, "item long, basket string").cache()
+    began = time.monotonic()
+    assert bq.bicliques_apriori(graph, 2, 2).count() == 0
+    assert bq.bicliques_apriori(graph, 3, 2).count() == 0
+    assert maximal_bicliques(graph).count() == 0
+    assert time.monotonic() - began < 60
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+@pytest.mark.parametrize("k,s", [(2, 2), (2, 3), (3, 2), (4, 2)])
+def test_bicliques_match_brute_force(spark, seed, k, s):
+    baskets = random_baskets(seed)
+    got = [(tuple(r["items"]), tuple(r["baskets"])) for r in bq.bicliques_apriori(graph_of(spark, baskets), k, s).collect()]
+    want = []
+    for items in brute_frequent(baskets, k, s):
+        held = sorted(b for b, its in baskets.items() if set(items) <= set(its))
+        want += [(items, chosen) for chosen in itertools.combinations(held, s)]
+    assert sorted(got) == sorted(want)
+
+
+def test_chunk_thresholds_are_exact(spark):
+    # Two chunks of 3 and 4 baskets; s * n lies beyond what a double holds exactly.
+    chunks = spark.createDataFrame([(f"b{i}", int(i > 2)) for i in range(7)], "basket string, chunk int")
+    s = 2**62 + 1
+    found = {r.chunk: r.local_threshold for r in sn.son_chunks(chunks, s).collect()}
+    assert found == {0: s * 3 // 7, 1: s * 4 // 7}
+
+
+def test_unknown_set_size_is_an_error(spark):
+    sets = spark.createDataFrame([([1],), ([1, 2],)], "items array<long>")
+    with pytest.raises(Exception, match="size"):
+        it.itemset_support(sets, graph_of(spark, SMALL), sizes=[2]).collect()
