@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lattice.operators import relational as rel
 from lattice.sources import landed
+from lattice.streaming.common import publish_batches, read_batches
 
 
 def start_city_count(
@@ -22,9 +23,9 @@ def start_city_count(
 
     ``city_lines`` is a stream of landed lines, ``country_lines`` a static table of
     landed country lines. Bad city lines are appended to ``<out>/quarantine``.
-    After every micro-batch the full per-name result (names with at least
-    ``min_count``) replaces ``<out>/counts``; the per-code state is small (one
-    row per code), so the name join runs on the complete per-code table.
+    Every micro-batch publishes the full per-name result (names with at least
+    ``min_count``) as a new version under ``<out>/counts``; the per-code state is
+    small (one row per code), so the name join runs on the complete per-code table.
     """
     trigger = trigger or {"availableNow": True}
     rows, rejects = landed.city_population_lines(city_lines)
@@ -44,12 +45,16 @@ def start_city_count(
     countries, _ = landed.country_name_lines(country_lines)
     countries = countries.select("code", "name")
 
+    publish_batch = publish_batches(f"{out}/counts")
+
     def publish(codes: DataFrame, batch_id: int) -> None:
         joined = codes.join(countries, codes["country_code"] == countries["code"], "inner")
         counts = rel.having_min_count(
             joined.groupBy("name").agg(F.sum("k_n").cast("bigint").alias("n")), min_count
         )
-        counts.write.mode("overwrite").parquet(f"{out}/counts")
+        # One file, so that a version appears at once; the row without a count marks it, even if empty.
+        marked = counts.unionByName(codes.sparkSession.createDataFrame([(None, None)], "name string, n bigint"))
+        publish_batch(marked.coalesce(1), batch_id)
 
     counting = (
         per_code.writeStream.outputMode("complete")
@@ -62,7 +67,7 @@ def start_city_count(
 
 
 def city_count_result(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out}/counts").select("name", "n")
-    except Exception:
-        return spark.createDataFrame([], "name string, n bigint")
+    """The latest published version of the counts."""
+    versions = read_batches(spark, f"{out}/counts", "name string, n bigint")
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where((F.col("batch_id") == F.lit(latest)) & F.col("n").isNotNull()).select("name", "n")

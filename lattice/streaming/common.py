@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,11 +42,17 @@ def publish_batches(path: str, with_batch_id: bool = True) -> Callable[[DataFram
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All published batches under ``path`` (optionally only those before a batch id)."""
+    """All published batches under ``path`` (optionally only those before a batch id).
+
+    A folder that does not exist yet has no rows; any other failure is raised.
+    """
+    schema = f"{schema}, batch_id int"
     try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df

@@ -181,7 +181,9 @@ def _pair_deltas(out: str):
         new.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{edges_path}/batch_id={batch_id}"
         )
-        new = spark.read.parquet(f"{edges_path}/batch_id={batch_id}").select("item", "basket")
+        # With its schema given, a batch that brought only known edges reads as empty.
+        written = spark.read.schema("item bigint, basket string, bucket int")
+        new = written.parquet(f"{edges_path}/batch_id={batch_id}").select("item", "basket")
         touched_old = old.join(new.select("basket").distinct(), "basket", "left_semi")
         n, o = new.alias("n"), touched_old.alias("o")
         with_old = n.join(o, "basket").select(

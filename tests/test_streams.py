@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lattice.plans import reference_sql, streams
 from lattice.streaming import cities as city_streams
 from lattice.streaming import edges as edge_streams
-from lattice.streaming.common import run_available
+from lattice.streaming.common import read_batches, run_available
 from tests.compare import assert_same_rows
 
 QUERIES = ["item_support_stream", "edge_dedup_stream", "daily_activity_stream", "frequent_pairs_stream", "city_count_stream"]
@@ -82,3 +82,28 @@ def test_city_count_stream_restart(spark, sf001, scratch_dir):
     assert_same_rows(city_streams.city_count_result(spark, out), sf001, reference_sql("city_count_stream"))
     rejects = spark.read.parquet(os.path.join(out, "quarantine"))
     assert rejects.count() == rejects.select("line_id").distinct().count()
+
+
+def test_repeated_delivery_changes_no_support(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    edges = spark.createDataFrame([(i, b, None) for i in (1, 2) for b in "ab"], "item long, basket string, seen_at timestamp")
+
+    def deliver():
+        edges.coalesce(1).write.mode("append").parquet(landing)
+        for start in (edge_streams.start_frequent_pairs, edge_streams.start_edge_dedup):
+            run_available(start(spark.readStream.schema(edges.schema).parquet(landing), f"{out}/{start.__name__}"))
+
+    for _ in range(3):
+        deliver()
+        pairs = edge_streams.frequent_pairs_result(spark, f"{out}/start_frequent_pairs").collect()
+        assert [tuple(r) for r in pairs] == [([1, 2], 2)]
+
+
+def test_only_a_missing_folder_reads_as_empty(spark, scratch_dir):
+    assert read_batches(spark, os.path.join(scratch_dir, "none"), "a int").count() == 0
+    broken = os.path.join(scratch_dir, "broken", "batch_id=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        read_batches(spark, os.path.dirname(broken), "a int").collect()
