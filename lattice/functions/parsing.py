@@ -26,7 +26,8 @@ INTEGRAL_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 # One field of a comma-separated line: a double-quoted run (doubled quotes escape a
 # quote) that ends at a comma or the end of the line, or else anything up to the
 # next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive repeats keep the matcher from recursing on long fields.
+CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -85,5 +86,5 @@ def unquote_csv(field: Column | str) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     return F.when(
         quoted,
-        F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"'),
+        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(field)

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lattice.functions.parsing import csv_fields, unquote_csv
 from lattice.plans import landed as landed_plans
 from lattice.plans import reference_sql
 from lattice.sources import landed
@@ -120,3 +122,18 @@ def test_biclique_report_sink(spark, scratch_dir):
 def test_edge_csv_parse_matches_sql(spark, request, where):
     data_dir = request.getfixturevalue(where)
     assert_same_rows(landed_plans.edge_csv_parse(spark, data_dir), data_dir, reference_sql("edge_csv_parse"))
+
+
+def test_long_quoted_fields_come_back_whole(spark):
+    baskets = ["x" * 200_000, 'a"b' * 60_000, "next\u0085line and, comma", '"', ""]
+    rows = [(i, '%d,"%s"' % (i, b.replace('"', '""'))) for i, b in enumerate(baskets)]
+    fields = csv_fields("line")
+    df = spark.createDataFrame(rows, "id int, line string")
+    got = df.select("id", F.size(fields).alias("n"), unquote_csv(F.get(fields, 1)).alias("b")).collect()
+    assert {r.id: (r.n, r.b) for r in got} == {i: (2, b) for i, b in enumerate(baskets)}
+
+
+def test_csv_edges_with_text_items(spark, tmp_path):
+    (tmp_path / "edges.csv").write_text('x1,a\n"x,2","b"\n3,c\nalone\n')
+    found = scan_edges_csv(spark, str(tmp_path), "item string, basket string").collect()
+    assert sorted(map(tuple, found)) == [("3", "c"), ("x,2", "b"), ("x1", "a")]
