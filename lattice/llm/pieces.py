@@ -1,13 +1,16 @@
-"""SentencePiece encoding and decoding by a streaming Viterbi search.
+"""SentencePiece encoding and decoding in a stream.
 
-A text is cut into the pieces with the highest total score. The search keeps
-only the stretch in which the best path is still open: no piece is longer than
-the longest of the vocabulary, and as soon as all surviving paths run through
-one boundary, the ids before it are final and leave the window. So memory does
-not grow with the text. Characters outside the vocabulary become byte pieces.
+With a unigram vocabulary a text is cut into the pieces with the highest total
+score, by a Viterbi search. With a merge (BPE) vocabulary scores are ranks:
+neighbouring pieces are merged, best rank first, until none fit together.
 
-For vocabularies built by merging, this best-scoring cut can differ from the
-one that repeated merging gives; both decode to the same text.
+The search keeps only the stretch in which the cut is still open: no piece is
+longer than the longest of the vocabulary, and as soon as all surviving paths
+run through one boundary, the ids before it are final and leave the window. So
+memory does not grow with the text. Merging fits this search, because a cut is
+the merged one exactly if each two neighbours in it are what merging makes of
+their joint text; so every boundary has one path. Characters outside the
+vocabulary become byte pieces.
 
 Null texts are encoded as empty ones, which have no ids. Repeated rows get equal
 ids. An empty table gives an empty result.
@@ -18,11 +21,13 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE = "▁"
 #: Words whose ids a task remembers.
@@ -34,6 +39,8 @@ class PieceCoder:
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
+        kind = ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+        self.merging = kind == TrainerSpec.BPE
         self.trie: dict[str, tuple[float, int] | None] = {}
         self.byte_ids = [0] * 256
         self.pieces = [b""] * len(model)
@@ -54,11 +61,29 @@ class PieceCoder:
         apart = not any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.trie)
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else r"(?s).+")
         self.known: dict[str, bytes] = {}
+        self.ranks = {p: -v[0] for p, v in self.trie.items() if v}
+        self.fit = lru_cache(REMEMBERED)(lambda left, right: self.merged(left + right) == [p for p in (left, right) if p])
+
+    def merged(self, text: str) -> list[str]:
+        """``text`` cut by merging neighbours, best rank first and the leftmost of equals."""
+        parts, rank, never = list(text), self.ranks.get, float("inf")
+        costs = [rank(text[i : i + 2], never) for i in range(len(text) - 1)]
+        costs.append(never)
+        while (least := min(costs)) < never:
+            i = costs.index(least)
+            piece = parts[i] = parts[i] + parts.pop(i + 1)
+            del costs[i]
+            if i:
+                costs[i - 1] = rank(parts[i - 1] + piece, never)
+            if i + 1 < len(parts):
+                costs[i] = rank(piece + parts[i + 1], never)
+        return parts
 
     def stream(self, blocks: Iterable[str]) -> Iterator[int]:
         """The ids of a text that arrives in ``blocks``, each as soon as it is final."""
         window, base, at = "", 0, 0
-        best = {0: (0.0, 0, -1)}  # by boundary: score, where its last piece begins, the piece's id
+        # By boundary: score, or the last piece when merging; where that piece begins; its id.
+        best = {0: ("" if self.merging else 0.0, 0, -1)}
         reach = 0
 
         def commit(boundary: int) -> Iterator[int]:
@@ -85,10 +110,16 @@ class PieceCoder:
                     reach = max(reach, at + n)
                     if found:
                         single |= n == 1
-                        total = score + found[0]
-                        if at + n not in best or total > best[at + n][0]:
-                            best[at + n] = (total, at, found[1])
-                if not single and (at + 1 not in best or score + self.unknown > best[at + 1][0]):
+                        if self.merging:
+                            piece = window[begin : begin + n]
+                            if self.fit(score, piece):
+                                best[at + n] = (piece, at, found[1])
+                        elif at + n not in best or score + found[0] > best[at + n][0]:
+                            best[at + n] = (score + found[0], at, found[1])
+                if self.merging:
+                    if not single and self.fit(score, window[begin]):
+                        best[at + 1] = (window[begin], at, -1)
+                elif not single and (at + 1 not in best or score + self.unknown > best[at + 1][0]):
                     best[at + 1] = (score + self.unknown, at, -1)
                 at += 1
                 boundary = at if reach <= at else base
@@ -111,6 +142,14 @@ class PieceCoder:
 
     def closed(self, word: str) -> list[int]:
         """The ids of a short stretch that no piece leaves, so the window opens and closes with it."""
+        if self.merging:
+            ids = []
+            for piece in self.merged(word):
+                if found := self.trie.get(piece):
+                    ids.append(found[1])
+                else:
+                    ids += [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+            return ids
         trie, n = self.trie, len(word)
         best, back, last = [0.0] + [float("-inf")] * n, [0] * (n + 1), [-1] * (n + 1)
         for begin in range(n):

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import pytest
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from lattice.llm import fingerprints
 from lattice.llm.pieces import SPACE, PieceCoder, encode
@@ -15,6 +16,16 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@pytest.fixture(scope="module")
+def unigrams(tmp_path_factory):
+    """A small vocabulary whose scores are log-probabilities."""
+    start = str(tmp_path_factory.mktemp("vocabulary") / "unigram")
+    lines = iter([prose(seed, 60) for seed in range(100)])
+    options = {"normalization_rule_name": "identity", "remove_extra_whitespaces": False, "byte_fallback": True}
+    SentencePieceTrainer.train(sentence_iterator=lines, model_prefix=start, vocab_size=400, hard_vocab_limit=False, **options)
+    return f"{start}.model"
+
+
 def best_total(coder, text):
     """The highest score of any cut of ``text``, by plain dynamic programming."""
     best = [0.0] + [float("-inf")] * len(text)
@@ -37,8 +48,18 @@ def test_whole_texts_come_back(spark, vocabulary):
     assert encode(table(spark, []), vocabulary).count() == 0
 
 
-def test_streamed_ids_have_the_best_score(vocabulary):
-    coder = PieceCoder(vocabulary)
+def test_ids_are_those_of_the_library(vocabulary, unigrams):
+    texts = ["the house and the garden", "  two   blanks\n\n     x", "x" * 300, "漢字かな é\x00\U0001f600 1234", "in" * 90 + "the" * 40]
+    for path in (vocabulary, unigrams):
+        coder, library = PieceCoder(path), SentencePieceProcessor(model_file=path)
+        for text in texts + [prose(1, 500), prose(2, 200).replace(" ", "")]:
+            whole = SPACE + text.replace(" ", SPACE)
+            assert coder.encode(text).tolist() == library.encode(text)
+            assert list(coder.stream(whole[i : i + 9] for i in range(0, len(whole), 9))) == library.encode(text)
+
+
+def test_streamed_ids_have_the_best_score(unigrams):
+    coder = PieceCoder(unigrams)
     scores = {v[1]: v[0] for v in coder.trie.values() if v}
     for seed in range(5):
         text = SPACE + prose(seed, 60).replace(" ", SPACE)
