@@ -35,14 +35,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and a repeated row once."""
     docs, own = set_apart(docs, "doc_id", "text", "source")
-    groups = materialize(jaccard.link_groups(docs))
-    # Ids to drop, or to look at because several rows carry them.
-    first = F.coalesce(F.min("component_id").eqNullSafe(F.col("doc_id")), F.lit(True))
-    doubtful = groups.groupBy("doc_id").agg(first.alias("_first"), F.count("*").alias("_rows"))
-    doubtful = materialize(doubtful.where("NOT _first OR _rows > 1").select(F.col("doc_id").alias("_id"), "_first"))
-    maybe, clear = sift(docs, "doc_id", doubtful.select("_id"))
-    judged = maybe.join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
+    # Ids can be missing or shared by different texts, so rows are told apart by id and text. Missing ids come last.
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    docs = docs.withColumn("_row", row)
+    groups = materialize(jaccard.link_groups(docs, "_row"))
+    # Rows to drop, or to look at because they are repeated.
+    first = F.min("component_id") == F.col("_row")
+    doubtful = groups.groupBy("_row").agg(first.alias("_first"), F.count("*").alias("_rows"))
+    doubtful = materialize(doubtful.where("NOT _first OR _rows > 1").select(F.col("_row").alias("_key"), "_first"))
+    maybe, clear = sift(docs, "_row", doubtful.select("_key"))
+    judged = maybe.join(doubtful, F.col("_row") == F.col("_key"), "left")
+    same = Window.partitionBy("_row").orderBy("source")
     kept = judged.where("coalesce(_first, true)").withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
     return clear.select(own).union(kept.select(own))
 

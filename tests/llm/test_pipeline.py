@@ -24,6 +24,15 @@ def test_one_document_of_each_group_stays(spark):
     assert {(r.lang_pred, r.component_id) for r in kept.collect()} == {("own", 7)}
 
 
+def test_rows_with_one_id_or_none_are_judged_singly(spark):
+    text, other = prose(1, 100), prose(2, 100)
+    rows = [(1, text), (7, text + " end"), (7, prose(3, 100)), (None, text + " stop"), (None, prose(4, 100))]
+    rows += [(8, other), (8, other + " end"), (None, prose(5, 100)), (None, prose(5, 100) + " end")]
+    kept = stage("near_duplicates")(spark, documents(spark, rows), "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "7", "8", "None", "None"]
+    assert {text, prose(3, 100), prose(4, 100)} < {r.text for r in kept}
+
+
 def test_stages_take_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD + [(100 + i, prose(i, 80)) for i in range(30)])
     for name, function in corpus_pipeline.STAGES:
