@@ -71,7 +71,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret found in the documents, by place, with a digest in place of the secret itself."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     forest = secrets.train(secrets.labelled_findings(spark))
-    found = secrets.scan(docs, forest).select("doc_id", F.explode("secrets").alias("s"))
+    # A plain explode would add a filter on the findings, which repeats the whole search in it.
+    found = secrets.scan(docs, forest).select("doc_id", F.explode_outer("secrets").alias("s")).where("s IS NOT NULL")
     digest = F.sha2(F.col("s.secret"), 256).alias("secret_sha256")
     return found.select("doc_id", "s.start", "s.length", digest, "s.score")
 

@@ -1,7 +1,8 @@
 """Finding and removing secrets such as access tokens in documents.
 
-Long runs of letters, digits and ``+/_-`` with a digit in them are candidates.
-A random forest removes the false ones: checksums, numbers, paths, identifiers
+Candidates are values assigned to a name like ``password`` or ``token``, whatever
+their length and characters, passwords in URLs, and long runs of letters, digits
+and ``+/_-`` anywhere. A random forest removes the false ones: checksums, numbers, paths, identifiers
 and placeholders. It looks at a candidate's length, changes between kinds of
 characters, share of dictionary words, place in a path and neighbouring words.
 The trained trees are written out as conditions on columns, so documents are
@@ -21,7 +22,21 @@ from pyspark.sql import functions as F
 
 from lattice.llm.columns import set_apart
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: A name that holds secrets, with the sign that assigns a value.
+NAME = (
+    r"(?<![\w.+/\-])[\w.+/\-]*(?i:passw|passphrase|pass(?![a-z])|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|credential)"
+    r"[\w.\-]{0,40}[\"']?[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}[\"']?"
+)
+#: Its value: up to the closing quote, or to white space without the punctuation before it.
+VALUE = (
+    r"(?<=\")[^\"\\\n]++(?:\\.[^\"\\\n]*+){0,50}(?=\")|(?<=')[^'\\\n]++(?:\\.[^'\\\n]*+){0,50}(?=')"
+    r"|[^\s\"'](?:[^\s\"']*[^\s\"',;.)\]}])?"
+)
+#: What stands before a candidate is in groups 1 and 3, the candidate in 2, 4 or 5.
+CANDIDATE = (
+    rf"({NAME})({VALUE})|(://[^\s:/?#@]*:)([^\s/?#]+)(?=@)"
+    r"|(?<![A-Za-z0-9+/_\-])([A-Za-z0-9+/_\-]{16,}={0,2})"
+)
 #: Stands around candidates while a text is taken apart.
 MARK = "\x01"
 AROUND = 40
@@ -34,13 +49,14 @@ DICTIONARY = (
     "|model|module|name|number|object|order|output|page|part|path|placeholder|product|project|python|query|read"
     "|record|report|request|resource|sample|screen|server|service|session|set|share|source|static|string|system"
     "|table|temp|test|text|the|time|type|update|upload|user|value|version|video|view|web|with|your|xxx+|000+"
+    "|none|null|true|false|self|required|change|must|and|for|are|not|this|that|env"
 )
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)[^\n]{0,12}$"
+SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pass(?![a-z])|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)[^\n]{0,12}$"
 HARMLESS_WORDS = r"(?i)(sha\d*|md5|checksum|digest|commit|revision|etag|uuid|guid|hash|order|card|phone|isbn)[^\n]{0,8}$"
 
 FEATURES = (
     "length", "transitions", "digits", "capitals", "hexadecimal", "dictionary", "path", "assigned", "secret_word",
-    "harmless_word",
+    "harmless_word", "login",
 )
 
 
@@ -63,6 +79,7 @@ def features(found: Column, left: Column, right: Column) -> Column:
         left.rlike(r"([=:]|=>)\s*[\"']?$").cast("double"),
         left.rlike(SECRET_WORDS).cast("double"),
         left.rlike(HARMLESS_WORDS).cast("double"),
+        (left.rlike(r"://[^\s/@]*:$") & right.startswith("@")).cast("double"),
     )
     return F.struct(*[v.cast("double").alias(k) for k, v in zip(FEATURES, values)])
 
@@ -70,6 +87,7 @@ def features(found: Column, left: Column, right: Column) -> Column:
 #: Made-up findings to learn from: secret or not, the characters and length of
 #: the candidate, a fixed start, and what stands before and after it.
 HEX, DIGITS, MIXED = "0123456789abcdef", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+LETTERS, SIGNS = MIXED[:52], MIXED + "0123456789!#$%&*?"
 TEMPLATES = (
     (1, HEX, 40, "", 'token = "', '"'),
     (1, HEX, 32, "", "api_key: ", "\n"),
@@ -81,6 +99,29 @@ TEMPLATES = (
     (1, MIXED, 32, "sk_live_", "charge with ", " now"),
     (1, MIXED, 44, "", "Authorization: Bearer ", "\n"),
     (1, MIXED, 24, "", "use this to log in: ", " and go on"),
+    (1, SIGNS, 11, "", 'password = "', '"'),
+    (1, SIGNS, 20, "", "DB_PASSWORD=", "\n"),
+    (1, SIGNS, 7, "", "passwd: ", "\n"),
+    (1, DIGITS, 4, "hunter", "pwd: ", " "),
+    (1, DIGITS, 8, "", "password=", "\n"),
+    (1, LETTERS[26:], 9, "", "password: '", "'"),
+    (1, SIGNS, 9, "", "postgres://app:", "@db"),
+    (1, LETTERS[26:], 8, "", "https://me:", "@host/"),
+    (1, LETTERS, 40, "", 'access_key = "', '"'),
+    (1, LETTERS[:26], 16, "AKIA", "access key ", "\n"),
+    (0, "s", 1, "acces", "password: ", " to"),
+    (0, "g", 1, "strin", "token: ", ","),
+    (0, "e", 1, "Non", "password = ", "\n"),
+    (0, "e", 1, "th", "the secret: ", " old"),
+    (0, "()", 2, "get_password", "password = ", "\n"),
+    (0, "d", 1, "your_passwor", 'password = "', '"'),
+    (0, "a", 1, "", "Secret: ", " story"),
+    (0, "thenrigaosdl", 18, "", "with the ", " of it"),
+    (0, "THENRIGAOSDL", 17, "", "with the ", " of it"),
+    (0, "THENRIGAOSDL", 27, "", "with the ", " of it"),
+    (0, "thenrigaosdl", 27, "", "with the ", " of it"),
+    (0, "thenrigaosdl", 5, "/home/user/project/", "see ", "."),
+    (0, "thenrigaosdl", 5, "get_default_value_", "call ", "()"),
     (0, HEX, 40, "", "fixed in commit ", " last week"),
     (0, HEX, 64, "", "sha256: ", "\n"),
     (0, HEX, 32, "", "md5 checksum ", " matches"),
@@ -138,15 +179,16 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "
     docs, own = set_apart(docs.drop("secrets", "redacted"), text)
     kept = docs.columns
     clean = F.translate(F.coalesce(F.col(text), F.lit("")), MARK, " ")
-    marked = F.regexp_replace(clean, CANDIDATE, f"{MARK}$0{MARK}")
+    marked = F.regexp_replace(clean, CANDIDATE, f"$1$3{MARK}$2$4$5{MARK}")
     parts = docs.select(*kept, F.split(marked, MARK).alias("_parts"))
 
     # Candidates are the parts at odd places.
     places = F.when(F.size("_parts") > 1, F.sequence(F.lit(1), F.size("_parts") - 2, F.lit(2)))
     part = lambda i: F.get("_parts", i)
-    seen = F.transform(
-        places, lambda i: F.struct(i.alias("i"), features(part(i), F.right(part(i - 1), F.lit(AROUND)), F.left(part(i + 1), F.lit(AROUND))).alias("f"))
-    )
+    # The text around a candidate may itself hold candidates.
+    left = lambda i: F.right(F.concat_ws("", part(i - 2), part(i - 1)), F.lit(AROUND))
+    right = lambda i: F.left(F.concat_ws("", part(i + 1), part(i + 2)), F.lit(AROUND))
+    seen = F.transform(places, lambda i: F.struct(i.alias("i"), features(part(i), left(i), right(i)).alias("f")))
     scored = F.transform(seen, lambda c: F.struct(c["i"].alias("i"), forest_score(forest, c["f"]).alias("score")))
     judged = parts.withColumn("_kept", F.filter(scored, lambda c: c["score"] >= min_score))
     before = lambda i: F.aggregate(F.slice("_parts", F.lit(1), i), F.lit(0), lambda n, p: n + F.char_length(p))

@@ -66,6 +66,14 @@ TEXTS = [
     (3, "fixed in commit 9f8e7d6c5b4a39281706f5e4d3c2b1a098765432 last week", None),
     (4, "see /usr/lib/python3/site-packages/module12.py for more", None),
     (5, "plain words only", None),
+    (6, 'password = "Tr0ub4dor&3"', "Tr0ub4dor&3"),
+    (7, "pwd: hunter2023", "hunter2023"),
+    (8, "DB_PASSWORD=S3cure!Pass#2024word\n", "S3cure!Pass#2024word"),
+    (9, "postgres://app:k9Xv2LmQ@db", "k9Xv2LmQ"),
+    (10, "the access key QWMZUIOPLKJHGFDSAYXB is old", "QWMZUIOPLKJHGFDSAYXB"),
+    (11, 'PRODUCTION_DATABASE_PASS = "two words, 9!x"', "two words, 9!x"),
+    (12, "password: string", None),
+    (13, "with WIRTSCHAFTSWISSENSCHAFTEN in it", None),
 ]
 
 
