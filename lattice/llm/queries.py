@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattice.llm import fingerprints, jaccard, language, language_model, packing, pieces, quality, secrets, sharding, toxicity
+from lattice.llm import (
+    contamination,
+    fingerprints,
+    jaccard,
+    language,
+    language_model,
+    packing,
+    pieces,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+)
 from lattice.llm.columns import in_fold
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
@@ -101,3 +113,16 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, with their likeness."""
     return fingerprints.compare_neighbours(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of its words that stand in passages of ``benchmark``, and the items they come from."""
+    found = contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
