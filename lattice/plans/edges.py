@@ -16,6 +16,8 @@ from lattice.operators import graph as gr
 from lattice.operators import itemsets as it
 from lattice.operators import recommend as rc
 from lattice.operators import son as sn
+from lattice.operators.closed import closed_itemsets
+from lattice.operators.core import dense_core
 from lattice.operators.storage import materialize
 from lattice.sources.tables import read_table
 
@@ -183,3 +185,14 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     with confidence support(x, y) / support(x) of at least one half, and lift."""
     graph, n = load_graph(spark, data_dir)
     return rc.association_rules(graph, n, _threshold(n, PAIR_SHARE), 0.5)
+
+
+def biclique_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that can be part of a complete subgraph of at least 3 items and 10 baskets."""
+    return dense_core(gr.edge_graph(edges_table(spark, data_dir)), min_items=3, min_baskets=10)
+
+
+def closed_itemsets_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed item sets of any size in at least ceil(N/200) baskets."""
+    graph, n = load_graph(spark, data_dir)
+    return closed_itemsets(graph, _threshold(n, ALL_SIZES_SHARE))
