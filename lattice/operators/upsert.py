@@ -29,6 +29,12 @@ def latest_per_key(rows: DataFrame, key: str, fields: Sequence[str], order: str
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in fields], F.col(f"_latest.{order}").alias(order), "versions")
 
 
+def merge_newest(rows: DataFrame, key: str, order: str = "line_id") -> DataFrame:
+    """One whole row per key: the one with the greatest ``order``; rows without it come before all others."""
+    newest = F.max_by(F.struct(*rows.columns), F.struct(F.isnotnull(order), order))
+    return rows.groupBy(F.col(key).alias("_key")).agg(newest.alias("_row")).select("_row.*")
+
+
 def upsert_latest(
     state: DataFrame | None,
     batch: DataFrame,

@@ -150,13 +150,13 @@ def country_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def _edge_rows(lines: DataFrame, fields: Column, unquote: bool) -> tuple[DataFrame, DataFrame]:
+def _edge_rows(lines: DataFrame, fields: Column, unquote: bool, text_items: bool = False) -> tuple[DataFrame, DataFrame]:
     parsed = lines.withColumn("_f", fields)
     first = F.get("_f", 0)
     second = F.get("_f", 1)
     if unquote:
         first, second = unquote_csv(first), unquote_csv(second)
-    parsed = parsed.withColumn("_item", parse_bigint(first)).withColumn("_basket", second)
+    parsed = parsed.withColumn("_item", first if text_items else parse_bigint(first)).withColumn("_basket", second)
     reason = F.when(F.size("_f") != 2, F.lit("field_count")).when(F.col("_item").isNull(), F.lit("bad_item"))
     parsed = parsed.withColumn("reason", reason)
     rows = parsed.where(F.col("reason").isNull()).select(
@@ -178,11 +178,12 @@ def edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _edge_rows(lines, split_fields("line", ","), unquote=False)
 
 
-def edge_lines_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def edge_lines_csv(lines: DataFrame, text_items: bool = False) -> tuple[DataFrame, DataFrame]:
     """Landed edge lines read as quoted CSV -> (edges, rejects).
 
     A field that starts with a double quote runs to its closing quote and may
     hold commas; the quotes are removed and doubled quotes undoubled. Headers,
-    blank lines and bad items are rejected like in :func:`edge_lines`.
+    blank lines and bad items are rejected like in :func:`edge_lines`. With
+    ``text_items`` the item is any text, kept as it is.
     """
-    return _edge_rows(lines, csv_fields("line"), unquote=True)
+    return _edge_rows(lines, csv_fields("line"), unquote=True, text_items=text_items)
