@@ -88,3 +88,15 @@ def unquote_csv(field: Column | str) -> Column:
         quoted,
         F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(field)
+
+
+def repair_double_encoding(text: Column | str) -> Column:
+    """Undo one round of reading UTF-8 bytes as Latin-1; any other text stays as it is.
+
+    The text is repaired if its characters are all below U+0100, one at least is
+    beyond ASCII, and their code points are the bytes of valid UTF-8.
+    """
+    text = _col(text)
+    suspect = text.rlike(r"^[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*$")
+    decoded = F.encode(F.when(suspect, text), "ISO-8859-1").cast("string")
+    return F.when(suspect & F.is_valid_utf8(decoded), decoded).otherwise(text)

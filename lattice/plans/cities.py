@@ -9,9 +9,12 @@ The data checks explain where the two part ways.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lattice.functions.parsing import repair_double_encoding
 from lattice.operators import relational as rel
 from lattice.sources.tables import read_table
 
@@ -116,3 +119,22 @@ def name_code_count_differences(spark: SparkSession, data_dir: str) -> DataFrame
         F.coalesce(by_name["name"], by_code["name"]).alias("name"), "n_by_name", "n_by_code"
     )
     return both.where(~F.col("n_by_name").eqNullSafe(F.col("n_by_code")))
+
+
+def city_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city once, with repaired names and codes, and whether its country is listed.
+
+    Names lose one round of double encoding and blanks around them; codes lose blanks
+    and become upper case, on both sides of the lookup. Missing values stay missing."""
+    code = lambda c: F.translate(F.trim(c), ascii_lowercase, ascii_uppercase)
+    city = _city(spark, data_dir).dropDuplicates(["id"])
+    known = _country(spark, data_dir).select(code("code").alias("_known")).distinct()
+    city = city.withColumn("country_code", code("country_code"))
+    return city.join(known, F.col("country_code") == F.col("_known"), "left").select(
+        "id",
+        F.trim(repair_double_encoding("name")).alias("name"),
+        "country_code",
+        "district",
+        "population",
+        F.isnotnull("_known").alias("known_country"),
+    )

@@ -19,6 +19,7 @@ from lattice.operators.maximal import maximal_bicliques as find_maximal
 from lattice.operators.storage import materialize, scratch_path
 from lattice.sources import landed
 from lattice.sources.tables import read_table
+from lattice.sources.versions import publish, read_newest
 
 LARGE_CITY = 1_000_000
 MIN_CITIES = 3
@@ -112,24 +113,30 @@ CITY_VALUE_FIELDS = ["name", "country_code", "district", "population"]
 COUNTRY_VALUE_FIELDS = ["name", "continent", "region", "population", "life_expectancy", "gnp"]
 
 
-def city_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current city table: newest valid line per city id, with its version count."""
+def _upsert(table_dir: str, rows: DataFrame, rejects: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Merge ``rows`` into the stored table at ``table_dir`` and publish its next version."""
+    spark = rows.sparkSession
+    state = up.upsert_latest(read_newest(spark, table_dir), rows, key, fields)
+    rejects.write.mode("append").parquet(f"{table_dir}/quarantine")
+    return publish(state, table_dir).select(key, *fields, "line_id", "versions")
+
+
+def city_latest_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current city table: newest valid line per city id, with its version count.
+
+    Lines are merged into the stored table at ``table_dir``, or into a new one.
+    Lines that were merged before change nothing."""
     rows, rejects = landed.city_lines(_lines(spark, data_dir, "city_text"))
-    state = up.upsert_latest(None, rows, "id", CITY_VALUE_FIELDS)
-    path = scratch_path(spark, "city-current")
-    rejects.write.mode("errorifexists").parquet(f"{path}/quarantine")
-    state.write.mode("errorifexists").parquet(f"{path}/table")
-    return spark.read.parquet(f"{path}/table").select("id", *CITY_VALUE_FIELDS, "line_id", "versions")
+    return _upsert(table_dir or scratch_path(spark, "city-current"), rows, rejects, "id", CITY_VALUE_FIELDS)
+
 
+def country_latest_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current country table: newest valid line per code, with its version count.
 
-def country_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current country table: newest valid line per code, with its version count."""
+    Lines are merged into the stored table at ``table_dir``, or into a new one.
+    Lines that were merged before change nothing."""
     rows, rejects = landed.country_lines(_lines(spark, data_dir, "country_text"))
-    state = up.upsert_latest(None, rows, "code", COUNTRY_VALUE_FIELDS)
-    path = scratch_path(spark, "country-current")
-    rejects.write.mode("errorifexists").parquet(f"{path}/quarantine")
-    state.write.mode("errorifexists").parquet(f"{path}/table")
-    return spark.read.parquet(f"{path}/table").select("code", *COUNTRY_VALUE_FIELDS, "line_id", "versions")
+    return _upsert(table_dir or scratch_path(spark, "country-current"), rows, rejects, "code", COUNTRY_VALUE_FIELDS)
 
 
 def large_city_count_current(spark: SparkSession, data_dir: str) -> DataFrame:

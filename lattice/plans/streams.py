@@ -51,3 +51,11 @@ def city_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = read_table(spark, data_dir, "country_text")
     run_available(city_streams.start_city_count(lines, countries, out))
     return city_streams.city_count_result(spark, out)
+
+
+def city_current_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country name: large cities by their current lines, kept while cities and countries are corrected."""
+    out = scratch_path(spark, "city-current-count")
+    lines = [stream_parquet(spark, table_path(data_dir, name)) for name in ("city_text", "country_text")]
+    run_available(city_streams.start_current_city_count(*lines, out))
+    return city_streams.city_count_result(spark, out)

@@ -102,12 +102,12 @@ def city_population_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, _rejects(parsed, reason)
 
 
-def country_name_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed country lines reduced to (code, name): valid with at least 2 fields."""
+def country_name_lines(lines: DataFrame, min_fields: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Landed country lines reduced to (code, name): valid with at least ``min_fields`` fields."""
     f = split_fields("line", "\t")
     parsed = lines.withColumn("_f", f)
-    reason = F.when(F.size("_f") < 2, F.lit("short"))
-    rows = parsed.where(F.size("_f") >= 2).select(
+    reason = F.when(F.size("_f") < min_fields, F.lit("short"))
+    rows = parsed.where(F.size("_f") >= min_fields).select(
         "line_id", F.get("_f", 0).alias("code"), F.get("_f", 1).alias("name")
     )
     return rows, _rejects(parsed, reason)

@@ -1,14 +1,24 @@
-"""Streaming large-city count per country name over arriving city lines."""
+"""Streaming large-city counts per country name: over all lines, or over the current line of each city."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lattice.operators import relational as rel
 from lattice.sources import landed
-from lattice.streaming.common import publish_batches, read_batches
+from lattice.streaming.common import latest_version, publish_batches
+
+
+def _publish_counts(counts: DataFrame, path: str, batch_id: int) -> None:
+    # One file, so that a version appears at once; the row without a count marks it, even if empty.
+    marked = counts.unionByName(counts.sparkSession.createDataFrame([(None, None)], "name string, n bigint"))
+    publish_batches(path)(marked.coalesce(1), batch_id)
 
 
 def start_city_count(
@@ -45,16 +55,12 @@ def start_city_count(
     countries, _ = landed.country_name_lines(country_lines)
     countries = countries.select("code", "name")
 
-    publish_batch = publish_batches(f"{out}/counts")
-
     def publish(codes: DataFrame, batch_id: int) -> None:
         joined = codes.join(countries, codes["country_code"] == countries["code"], "inner")
         counts = rel.having_min_count(
             joined.groupBy("name").agg(F.sum("k_n").cast("bigint").alias("n")), min_count
         )
-        # One file, so that a version appears at once; the row without a count marks it, even if empty.
-        marked = counts.unionByName(codes.sparkSession.createDataFrame([(None, None)], "name string, n bigint"))
-        publish_batch(marked.coalesce(1), batch_id)
+        _publish_counts(counts, f"{out}/counts", batch_id)
 
     counting = (
         per_code.writeStream.outputMode("complete")
@@ -68,6 +74,85 @@ def start_city_count(
 
 def city_count_result(spark: SparkSession, out: str) -> DataFrame:
     """The latest published version of the counts."""
-    versions = read_batches(spark, f"{out}/counts", "name string, n bigint")
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where((F.col("batch_id") == F.lit(latest)) & F.col("n").isNotNull()).select("name", "n")
+    return latest_version(spark, f"{out}/counts", "name string, n bigint").where(F.col("n").isNotNull())
+
+
+def _newest_changes(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """What the newest line of one city or country changes: cities taken from or added to a code, or its name."""
+    line_id, code, large, name = max(row for part in parts for row in part[LINE].itertuples(index=False, name=None))
+    old = state.get if state.exists else (-(2**63), None, 0)
+    if line_id > old[0]:
+        state.update((line_id, code, large))
+        if key[0] == "country":
+            yield pd.DataFrame({"code": [code], "n": [0], "name": [name]})
+        elif old[1:] != (code, large):
+            yield pd.DataFrame({"code": [old[1], code], "n": [-old[2], large], "name": [None, None]})
+
+
+LINE = ["line_id", "code", "large", "name"]
+CODES = "code string, n bigint, name string"
+
+
+def start_current_city_count(
+    city_lines: DataFrame,
+    country_lines: DataFrame,
+    out: str,
+    trigger: dict | None = None,
+    threshold: int = 1_000_000,
+    min_count: int = 3,
+) -> list[StreamingQuery]:
+    """Count large cities per country name while cities and countries are corrected.
+
+    Both inputs are streams of landed lines. The line with the greatest ``line_id``
+    decides for a city id and for a country code, in whatever order lines arrive.
+    The state keeps what each city last counted for, so a correction first takes
+    that back. Every micro-batch publishes the whole result as a new version under
+    ``<out>/counts`` and the counts per code it came from under ``<out>/codes``.
+    A restart repeats the batch that was cut off and overwrites what it wrote. Bad
+    lines are appended to ``<out>/quarantine``.
+    """
+    trigger = trigger or {"availableNow": True}
+    cities, bad_cities = landed.city_lines(city_lines)
+    countries, bad_countries = landed.country_name_lines(country_lines, len(landed.COUNTRY_FIELDS))
+    quarantine = (
+        bad_cities.union(bad_countries)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/_checkpoints/quarantine")
+        .option("path", f"{out}/quarantine")
+        .trigger(**trigger)
+        .start()
+    )
+    large = (F.col("population") > threshold).cast("int").alias("large")
+    city = cities.select(
+        F.lit("city").alias("kind"),
+        F.col("id").cast("string").alias("key"),
+        "line_id",
+        F.col("country_code").alias("code"),
+        large,
+        F.lit("").alias("name"),
+    )
+    country = countries.select(F.lit("country"), "code", "line_id", "code", F.lit(0), "name")
+    changes = city.union(country).groupBy("kind", "key").applyInPandasWithState(
+        _newest_changes, CODES, "line_id bigint, code string, large int", "update", GroupStateTimeout.NoTimeout
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        before = latest_version(changed.sparkSession, f"{out}/codes", CODES, before=batch_id)
+        both = before.withColumn("step", F.lit(0)).union(changed.withColumn("step", F.lit(1)))
+        newest_name = F.max_by("name", F.when(F.col("name").isNotNull(), F.col("step")))
+        codes = both.where(F.col("code").isNotNull()).groupBy("code").agg(F.sum("n").alias("n"), newest_name.alias("name"))
+        publish_batches(f"{out}/codes")(codes.coalesce(1), batch_id)
+        codes = latest_version(changed.sparkSession, f"{out}/codes", CODES, before=batch_id + 1)
+        named = codes.where(F.col("name").isNotNull()).groupBy("name").agg(F.sum("n").alias("n"))
+        _publish_counts(rel.having_min_count(named, min_count), f"{out}/counts", batch_id)
+
+    counting = (
+        changes.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoints/counts")
+        .foreachBatch(publish)
+        .trigger(**trigger)
+        .start()
+    )
+    return [quarantine, counting]

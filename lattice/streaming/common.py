@@ -58,6 +58,13 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return df
 
 
+def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of the newest batch under ``path`` that has any."""
+    versions = read_batches(spark, path, schema, before)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 def latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Current rows of a change log: per key, the row of the latest batch."""
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
@@ -72,5 +79,3 @@ def run_available(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-
-

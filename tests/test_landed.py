@@ -25,3 +25,10 @@ def test_landed_query_matches_sql(spark, request, name, where):
     data_dir = request.getfixturevalue(where)
     df = getattr(landed, name)(spark, data_dir)
     assert_same_rows(df, data_dir, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["city_latest_upsert", "country_latest_upsert"])
+def test_merging_again_into_the_stored_table_changes_nothing(spark, sf001, scratch_dir, name):
+    for _ in range(2):
+        df = getattr(landed, name)(spark, sf001, f"{scratch_dir}/table")
+        assert_same_rows(df, sf001, reference_sql(name))

@@ -11,7 +11,14 @@ from lattice.streaming import edges as edge_streams
 from lattice.streaming.common import read_batches, run_available
 from tests.compare import assert_same_rows
 
-QUERIES = ["item_support_stream", "edge_dedup_stream", "daily_activity_stream", "frequent_pairs_stream", "city_count_stream"]
+QUERIES = [
+    "item_support_stream",
+    "edge_dedup_stream",
+    "daily_activity_stream",
+    "frequent_pairs_stream",
+    "city_count_stream",
+    "city_current_count_stream",
+]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -107,3 +114,67 @@ def test_only_a_missing_folder_reads_as_empty(spark, scratch_dir):
         f.write("not a table")
     with pytest.raises(Exception):
         read_batches(spark, os.path.dirname(broken), "a int").collect()
+
+
+def country(line_id, code, name):
+    return (line_id, "c", "\t".join([code, name, *["x"] * 13]))
+
+
+def city(line_id, number, code, population):
+    return (line_id, "t", f"{number}\tCity\t{code}\tDistrict\t{population}")
+
+
+LARGE, SMALL = 2_000_000, 5
+#: Invented lines, in the order of their numbers.
+CORRECTED = {
+    "city": [
+        *[city(10 + i, i, "AAA", LARGE) for i in range(4)],
+        *[city(20 + i, 10 + i, "BBB", LARGE) for i in range(3)],
+        city(30, 0, "AAA", SMALL),
+        city(31, 1, "AAA", SMALL),
+        city(32, 1, "BBB", LARGE),
+        city(33, 99, "CCC", "n/a"),
+        city(34, 50, "CCC", LARGE),
+        city(35, 51, "CCC", LARGE),
+    ],
+    "country": [country(11, "AAA", "Alpha"), country(12, "BBB", "Beta"), country(40, "CCC", "Beta"), (41, "c", "short\tline")],
+}
+
+
+@pytest.mark.parametrize("order", [lambda rows: rows, lambda rows: rows[::-1], lambda rows: rows[1::2] + rows[::2]])
+def test_corrections_in_any_order_and_after_restarts(spark, scratch_dir, order):
+    schema = "line_id long, path string, line string"
+    out = os.path.join(scratch_dir, "out")
+
+    def deliver(kind, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, kind))
+
+    def run():
+        sources = [spark.readStream.schema(schema).parquet(os.path.join(scratch_dir, kind)) for kind in ("city", "country")]
+        run_available(city_streams.start_current_city_count(*sources, out))
+        return {tuple(r) for r in city_streams.city_count_result(spark, out).collect()}
+
+    deliver("country", order(CORRECTED["country"])[:2])
+    lines = order(CORRECTED["city"])
+    for part in (lines[:8], lines[8:]):
+        deliver("city", part)
+        run()
+    deliver("country", order(CORRECTED["country"])[2:])
+    deliver("city", lines[:3])
+    # Two cities of AAA are left; BBB has four and CCC two under one name.
+    assert run() == {("Beta", 6)}
+    assert run() == {("Beta", 6)}
+    rejects = [r.line_id for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()]
+    assert set(rejects) == {33, 41}
+
+
+def test_a_correction_removes_a_name(spark, scratch_dir):
+    lines, out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "out")
+    schema = "line_id long, path string, line string"
+    found = []
+    for rows in ([country(1, "AAA", "Alpha"), *[city(2 + i, i, "AAA", LARGE) for i in range(3)]], [city(9, 0, "AAA", SMALL)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(lines)
+        every = spark.readStream.schema(schema).parquet(lines)
+        run_available(city_streams.start_current_city_count(every.where("path = 't'"), every.where("path = 'c'"), out))
+        found.append([tuple(r) for r in city_streams.city_count_result(spark, out).collect()])
+    assert found == [[("Alpha", 3)], []]
