@@ -6,17 +6,22 @@ frequent in at least one chunk, so the union of the chunks' sets is a
 complete candidate list. Pass two counts the candidates exactly over all
 baskets and keeps those reaching the threshold.
 
-Chunks are a column, not a physical layout: pass one is the level-wise
-search of :mod:`lattice.operators.itemsets` grouped by ``(chunk, items)``,
-so no chunk is ever held in one task or one Python worker, and every level
-is an ordinary distributed join and aggregate.
+:func:`son` mines each chunk in one task, on bitmaps, and makes as many chunks
+as fit into memory. :func:`son_local_itemsets` reports what each of a few given
+chunks holds, however large they are: there a chunk is a column of the
+level-wise search of :mod:`lattice.operators.itemsets`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lattice.operators.graph import item_support
 from lattice.operators.itemsets import (
     _check_k_s,
     count_occurrences,
@@ -28,6 +33,9 @@ from lattice.operators.itemsets import (
 )
 from lattice.operators.storage import materialize
 
+#: Edges in a chunk that one task mines; with their text ids they take some 100 MB.
+CHUNK_EDGES = 1_000_000
+
 
 def basket_ranks(graph: DataFrame, partitions: int | None = None) -> DataFrame:
     """``basket, rank``: baskets numbered 0, 1, 2, ... in byte order of their ids.
@@ -160,16 +168,90 @@ def union_candidates(*local_itemsets: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def son(graph: DataFrame, k: int, s: int, n_chunks: int = 3, by: str = "hash") -> DataFrame:
+def chunk_itemsets(items: np.ndarray, baskets: np.ndarray, k: int, t: int) -> Iterator[np.ndarray]:
+    """Arrays of ``k``-sets, one in each row, that at least ``t`` baskets of a chunk hold.
+
+    The chunk's distinct edges are given as numbers from 0 on. For each item the
+    baskets that hold it are taken alone: the items that are frequent there become
+    rows of a bitmap over those baskets, and larger sets come from joining rows.
+    """
+    counts = np.bincount(items)
+    edges = counts[items] >= t
+    items, baskets = items[edges], baskets[edges]
+    if k == 1:
+        yield np.unique(items)[:, None]
+        return
+    order = np.argsort(baskets, kind="stable")
+    width = np.bincount(baskets)
+    held, first = items[order], np.cumsum(width) - width
+    by_item = np.argsort(items, kind="stable")
+    found_in = np.split(baskets[by_item], np.flatnonzero(np.diff(items[by_item])) + 1)
+    place = np.zeros(len(counts), dtype=np.int64)
+
+    def grow(prefix: tuple[int, ...], names: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        if len(prefix) == k - 1:
+            yield np.column_stack([np.full(len(names), i) for i in prefix] + [names])
+            return
+        for i, name in enumerate(names[:-1]):
+            both = rows[i + 1 :] & rows[i]
+            frequent = np.bitwise_count(both).sum(axis=1) >= t
+            if frequent.any():
+                yield from grow((*prefix, name), names[i + 1 :][frequent], both[frequent])
+
+    for item, own in zip(np.unique(items), found_in):
+        # All items of the item's baskets, and which of these baskets each one is from.
+        basket = np.repeat(np.arange(len(own)), width[own])
+        start = np.cumsum(width[own]) - width[own]
+        beside = held[np.arange(len(basket)) - start[basket] + first[own][basket]]
+        later = beside > item
+        beside, basket = beside[later], basket[later]
+        names, n = np.unique(beside, return_counts=True)
+        names = names[n >= t]
+        if len(names) < k - 1:
+            continue
+        if k == 2:
+            yield from grow((item,), names, np.empty(0))
+            continue
+        place[names] = np.arange(1, len(names) + 1)
+        bits = np.zeros((len(names) + 1, -(-len(own) // 64) * 64), dtype=bool)
+        bits[place[beside], basket] = True
+        place[names] = 0
+        yield from grow((item,), names, np.packbits(bits[1:], axis=1).view(np.uint64))
+
+
+def son_candidates(graph: DataFrame, k: int, s: int, n_chunks: int | None = None, by: str = "hash") -> DataFrame:
+    """Pass one of :func:`son`: ``items`` of every ``k``-set that some chunk holds often enough.
+
+    A set in ``s`` of all N baskets is in at least ``s * n / N`` of the n baskets of
+    some chunk, rounded up. Only edges of items in ``s`` baskets are looked at. Each
+    chunk is mined in one task; without ``n_chunks`` there are as many as keep them at
+    about ``CHUNK_EDGES`` edges. Where ``s`` is less than the number of chunks, one
+    basket is often enough, and this pass excludes nothing that occurs.
+    """
+    frequent = item_support(graph).where(F.col("support") >= s)
+    edges = materialize(graph.join(frequent.select("item"), "item", "left_semi").select("item", "basket"))
+    n_chunks = n_chunks or max(1, -(-edges.count() // CHUNK_EDGES))
+    n_baskets = edges.select("basket").distinct().count()
+    if by == "hash":
+        tagged = edges.withColumn("chunk", F.pmod(F.xxhash64("basket"), F.lit(n_chunks)))
+    else:
+        tagged = edges.join(assign_chunks(graph, n_chunks, by), "basket")
+
+    def mine(chunk: pd.DataFrame) -> pd.DataFrame:
+        items, names = pd.factorize(chunk["item"], sort=True)
+        baskets, own = pd.factorize(chunk["basket"])
+        found = [names.to_numpy()[sets] for sets in chunk_itemsets(items, baskets, k, max(1, -(-s * len(own) // n_baskets)))]
+        return pd.DataFrame({"items": pd.Series([row for sets in found for row in sets], dtype=object)})
+
+    kind = graph.schema["item"].dataType.simpleString()
+    return tagged.groupBy("chunk").applyInPandas(mine, f"items array<{kind}>").distinct()
+
+
+def son(graph: DataFrame, k: int, s: int, n_chunks: int | None = None, by: str = "hash") -> DataFrame:
     """Frequent sets of exactly ``k`` items in two passes: ``items, support``.
 
     Equal to :func:`lattice.operators.itemsets.apriori` for any chunking.
     """
     _check_k_s(k, s)
-    if by == "hash":
-        tagged = graph.withColumn("chunk", F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int"))
-        local = son_local_itemsets(tagged, None, k, s)
-    else:
-        local = son_local_itemsets(graph, materialize(assign_chunks(graph, n_chunks, by)), k, s)
-    candidates = materialize(union_candidates(local))
+    candidates = materialize(son_candidates(graph, k, s, n_chunks, by))
     return itemset_support(candidates, graph, s, sizes=[k])

@@ -147,7 +147,7 @@ def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def son(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-item sets in at least ceil(N/1000) baskets, in two passes."""
     graph, n = load_graph(spark, data_dir)
-    return sn.son(graph, 3, _threshold(n, TRIPLE_SHARE), n_chunks=SON_CHUNKS, by="hash")
+    return sn.son(graph, 3, _threshold(n, TRIPLE_SHARE))
 
 
 def _frequent_pair_containment(graph: DataFrame, n: int) -> DataFrame:

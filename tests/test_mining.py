@@ -256,3 +256,24 @@ def test_unknown_set_size_is_an_error(spark):
     sets = spark.createDataFrame([([1],), ([1, 2],)], "items array<long>")
     with pytest.raises(Exception, match="size"):
         it.itemset_support(sets, graph_of(spark, SMALL), sizes=[2]).collect()
+
+
+@pytest.mark.parametrize("k,s", [(1, 3), (2, 3), (3, 3), (4, 2)])
+def test_two_passes_for_any_number_of_chunks(spark, k, s):
+    draw = random.Random(10 * k + s)
+    baskets = {str(b): {i for i in range(9) if draw.random() < 0.4} for b in range(40)}
+    graph = graph_of(spark, baskets).cache()
+    expected = brute_frequent(baskets, k, s)
+    for n_chunks in (1, 3, 50, None):
+        found = sn.son(graph, k, s, n_chunks)
+        assert {tuple(r["items"]): r["support"] for r in found.collect()} == expected
+
+
+def test_first_pass_drops_candidates(spark):
+    # Pair (1, 2) is in all baskets, every other pair in one.
+    baskets = {str(b): {1, 2, 100 + b, 100 + (b + 1) % 60} for b in range(60)}
+    found = sn.son_candidates(graph_of(spark, baskets), 2, 2, 1)
+    candidates = {tuple(r["items"]) for r in found.collect()}
+    assert (1, 2) in candidates and (100, 101) not in candidates and (1, 100) in candidates
+    strict = sn.son_candidates(graph_of(spark, baskets), 2, 20, 3)
+    assert {tuple(r["items"]) for r in strict.collect()} == {(1, 2)}
