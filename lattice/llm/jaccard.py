@@ -147,14 +147,19 @@ def _signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFra
 
 
 def _elements(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """The sets of documents that carry the ``print`` they are wanted for, in ``elements``."""
+    """The sets of documents that carry the ``print`` they are wanted for, in ``elements``, once for each task."""
     names = ["component", "blocks", "print", "elements"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
         for batch in _slices(batches):
+            right = []
             sets = [shingle_set(t.as_py(), width) for t in batch[3]]
-            prints = batch[2].to_pylist()
-            right = pa.array([bool(len(s)) and _fingerprint(s) == p for s, p in zip(sets, prints)], pa.bool_())
+            for s, p in zip(sets, batch[2].to_pylist()):
+                right.append(bool(len(s)) and p not in done and _fingerprint(s) == p)
+                if right[-1]:
+                    done.add(p)
+            right = pa.array(right, pa.bool_())
             lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], names).filter(right)
 
@@ -202,8 +207,10 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
     )
 
     def run(table: pa.Table) -> pa.Table:
-        sets = [np.asarray(s.values) for s in table["elements"]]
-        a, b = _linked(table["print"].to_numpy(), sets, percent)
+        # Repeated rows come once from each task.
+        prints, first = np.unique(table["print"].to_numpy(), return_index=True)
+        sets = [np.asarray(s.values) for s in table["elements"].take(first)]
+        a, b = _linked(prints, sets, percent)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
     return meets.groupBy("component", "i", "j").applyInArrow(run, "a long, b long")

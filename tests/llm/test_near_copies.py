@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lattice.operators.components import connected_components
 from lattice.llm.jaccard import link_groups
@@ -74,3 +75,11 @@ def test_components_of_a_star_and_a_chain(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {tuple(r) for r in found} == {(i, 0) for i in range(200)} | {(i, 1000) for i in range(1000, 1061)}
     assert len(found) == 261
+
+
+def test_very_many_copies_of_one_row(spark):
+    text = prose(3, 80)
+    rows = spark.range(50_000).selectExpr("7L AS doc_id").withColumn("text", F.lit(text))
+    near = spark.createDataFrame([(3, edited(text, 1, 1))], "doc_id long, text string")
+    found = link_groups(rows.union(near)).groupBy("doc_id", "component_id").count()
+    assert sorted(tuple(r) for r in found.collect()) == [(3, 3, 1), (7, 3, 50_000)]
