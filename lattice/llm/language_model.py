@@ -70,6 +70,26 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """About ``most`` of the most frequent words of ``word, n``, by falling count; the end token is always there.
+
+    A histogram of the counts shows from which count on words belong to them, so no
+    task has to send a list of its own. Of the words at that count a hash picks
+    as many as there is room for.
+    """
+    counts = counts.withColumn("level", F.floor(16 * F.log2("n")))
+    room, level, share = most, -1, 0.0
+    for at, words in counts.groupBy("level").agg(F.count("*")).orderBy(F.desc("level")).collect():
+        if words > room:
+            level, share = at, room / words
+            break
+        room -= words
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < int(share * (1 << 20))
+    chosen = (F.col("level") > level) | ((F.col("level") == level) & drawn) | (F.octet_length("word") == len(END))
+    found = [(bytes(r.word), r.n) for r in counts.where(chosen).select("word", "n").collect()]
+    return sorted(found, key=lambda w: (-w[1], w[0]))
+
+
 class LogBilinear:
     """Vectors for ``n`` word classes and one more, numbered ``n``, that only starts texts."""
 
@@ -182,8 +202,8 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
     """
     counts = materialize(count_tokens(training, text))
     all_tokens, all_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(HELD).collect()
-    held = {bytes(r[0]): i for i, r in enumerate(common)}
+    common = common_words(counts.where(F.octet_length("word") <= LONGEST), HELD)
+    held = {r[0]: i for i, r in enumerate(common)}
     held_counts = np.array([r[1] for r in common], dtype=np.int64)
     classes = min(CLASSES, len(common))
     number = {w: i for w, i in held.items() if i < classes}
