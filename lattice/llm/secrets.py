@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 
 from lattice.llm.columns import set_apart
 
-#: A name that holds secrets, with the sign that assigns a value.
+#: A name that holds secrets, with the sign that assigns a value. The word for the secret stands
+#: apart or is set off by its capitals: not the "pass" of "compass" or the "token" of "tokenizer".
 NAME = (
-    r"(?<![\w.+/\-])[\w.+/\-]*(?i:passw|passphrase|pass(?![a-z])|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|credential)"
-    r"[\w.\-]{0,40}[\"']?[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}[\"']?"
+    r"(?<![\w.+/\-])[\w.+/\-]*(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?i:passwor[dt]|passwd|passphrase|pass|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|credentials?)"
+    r"(?![a-z]|(?<=[A-Z])[A-Z])[\w.\-]{0,40}[\"']?[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}[\"']?"
 )
-#: Its value: up to the closing quote, or to white space without the punctuation before it.
+#: Its value: up to the closing quote, or to white space without the punctuation before it. Without
+#: quotes, words in small letters, names of variables and rows of stars are none.
 VALUE = (
     r"(?<=\")[^\"\\\n]++(?:\\.[^\"\\\n]*+){0,50}(?=\")|(?<=')[^'\\\n]++(?:\\.[^'\\\n]*+){0,50}(?=')"
-    r"|[^\s\"'](?:[^\s\"']*[^\s\"',;.)\]}])?"
+    r"|(?![a-z\-]+(?:[\s\"',;.)\]}]|$)|[$*<{%])[^\s\"'](?:[^\s\"']*[^\s\"',;.)\]}])?"
 )
 #: What stands before a candidate is in groups 1 and 3, the candidate in 2, 4 or 5.
 CANDIDATE = (
@@ -104,6 +107,10 @@ TEMPLATES = (
     (1, SIGNS, 7, "", "passwd: ", "\n"),
     (1, DIGITS, 4, "hunter", "pwd: ", " "),
     (1, DIGITS, 8, "", "password=", "\n"),
+    (1, DIGITS, 3, "adminuser", "password: ", "\n"),
+    (1, DIGITS, 3, "adminuser", "password: ", ""),
+    (1, DIGITS, 4, "testserver", "passwd = ", " "),
+    (1, DIGITS, 2, "userhome", 'password="', '"'),
     (1, LETTERS[26:], 9, "", "password: '", "'"),
     (1, SIGNS, 9, "", "postgres://app:", "@db"),
     (1, LETTERS[26:], 8, "", "https://me:", "@host/"),
@@ -138,7 +145,7 @@ TEMPLATES = (
 )
 
 
-def labelled_findings(spark: SparkSession, rows: int = 4600) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 5000) -> DataFrame:
     """``found, before, after, label``: ``rows`` made-up findings, drawn from ``TEMPLATES``."""
     names = "label int, letters string, size int, start string, before string, after string"
     kinds = F.array(*[F.struct(*[F.lit(v) for v in t]).cast(f"struct<{names.replace(' ', ':').replace(',:', ',')}>") for t in TEMPLATES])

@@ -74,6 +74,14 @@ TEXTS = [
     (11, 'PRODUCTION_DATABASE_PASS = "two words, 9!x"', "two words, 9!x"),
     (12, "password: string", None),
     (13, "with WIRTSCHAFTSWISSENSCHAFTEN in it", None),
+    (14, "Compass: north-east", None),
+    (15, "passwords: see chapter 7", None),
+    (16, "def read(token: str) -> bytes", None),
+    (17, "const tokenizer = new Tokenizer()", None),
+    (18, "mysql -u me --password=$PASSWORD", None),
+    (19, "password: ********", None),
+    (20, "clientSecret = 'Zr81mPq7Lx'", "Zr81mPq7Lx"),
+    (21, "password: changeme123", "changeme123"),
 ]
 
 
@@ -90,6 +98,18 @@ def test_secrets_are_found_and_removed(spark):
     assert all(r.redacted == r.text and not r.secrets for r in found.where("doc_id > 100").collect())
 
 
+def test_common_words_without_a_sort(spark):
+    words = [(b"", 70_000, 1)] + [(b"w%d" % i, 50_000 // (i + 1) + 1, 1) for i in range(9000)]
+    counts = spark.createDataFrame(words, "word binary, n long, level int")
+    by_count = sorted(((bytes(w), n) for w, n, _ in words), key=lambda w: (-w[1], w[0]))
+    assert language_model.common_words(counts, 20_000) == by_count
+    for most in (100, 3000):
+        found = language_model.common_words(counts, most)
+        assert 0.8 * most < len(found) < 1.2 * most
+        assert found[: most // 2] == by_count[: most // 2]
+    assert language_model.common_words(counts.where("n < 0"), 10) == []
+
+
 def split(text):
     return [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w] + [""]
 
