@@ -7,6 +7,10 @@
   summaries underestimate every support by less than ``E / (k + 1)``.
 * :func:`sampled_frequent_pairs` – frequent pairs mined on a hash sample of
   whole baskets, with the sample rate chosen for a 20% error band.
+
+Both look at a hash sample of whole baskets, chosen before repeated edges are
+removed, so only the sample is shuffled. The sample grows with the baskets up to
+the number that the error bound needs and then stays that large.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lattice.operators.graph import support_threshold
+from lattice.operators.graph import edge_graph, support_threshold
 from lattice.operators.itemsets import frequent_pairs
+from lattice.operators.storage import materialize
 
 
 def approx_graph_size(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -57,40 +62,63 @@ def _misra_gries(k: int):
     return summarize
 
 
-def approx_frequent_items(graph: DataFrame, n_baskets: int, n_edges: int, share: int = 100, error_share: int = 1000) -> DataFrame:
+def approx_baskets(edges: DataFrame, rsd: float = 0.005) -> int:
+    """The estimated number of baskets with an edge, in one pass without a shuffle of rows."""
+    return int(approx_graph_size(edges, rsd).first()["est_baskets"])
+
+
+def sample_rate(s: int, band: float = 0.2, z: float = 5.0, low: float = 0.8) -> float:
+    """Basket sample rate keeping a support of ``low * s`` within the share ``band`` at ``z`` sigmas."""
+    if s <= 0:
+        return 1.0
+    return min(1.0, 1.0 / (1.0 + band * band * low * s / (z * z)))
+
+
+def sample_baskets(edges: DataFrame, rate: float, seed: int = 17) -> DataFrame:
+    """The distinct edges of a hash sample of whole baskets, written once.
+
+    Repeated edges are removed after the sample is taken, and cannot change it.
+    """
+    buckets = 1 << 24
+    keep = F.pmod(F.xxhash64(F.lit(seed), "basket"), F.lit(buckets)) < int(rate * buckets)
+    return materialize(edge_graph(edges.where(keep) if rate < 1.0 else edges))
+
+
+def approx_frequent_items(
+    graph: DataFrame, n_baskets: int, n_edges: int, share: int = 100, error_share: int = 1000, rate: float = 1.0
+) -> DataFrame:
     """Items in at least ``ceil(N / share)`` baskets, with estimated supports.
 
-    Each estimate is below the true support by less than ``eps = ceil(N /
-    error_share)``; every item reaching the threshold is reported, and no item
-    below ``threshold - eps``. Memory per task is ``k = ceil(E / eps)`` counters
-    (E = distinct edges), whatever the number of items. ``graph`` must hold
-    each (item, basket) once.
+    ``graph`` holds each (item, basket) of a sample of whole baskets once;
+    ``n_baskets`` and ``n_edges`` count the sample and ``rate`` is its share of all
+    baskets. Half of the error ``N / error_share`` is left to the sample (see
+    ``item_sample_rate``), and half to the summaries. Every item reaching the
+    threshold is reported, and none that misses it by more than the error. Memory
+    per task is ``k = ceil(E / eps)`` counters, whatever the number of items.
     """
     s = support_threshold(n_baskets, share)
-    eps = max(1, support_threshold(n_baskets, error_share))
+    eps = max(1, n_baskets // (2 * error_share))
     k = max(1, math.ceil(n_edges / eps))
     summaries = graph.select("item").mapInPandas(_misra_gries(k), "item long, count long")
-    estimates = summaries.groupBy("item").agg(F.sum("count").cast("bigint").alias("est_support"))
-    return estimates.where(F.col("est_support") >= s - eps + 1)
+    counts = summaries.groupBy("item").agg(F.sum("count").alias("n"))
+    # The sample errs with the root of the support: near the threshold by far less than for an item of every basket.
+    strayed = int(n_baskets / (2 * error_share * math.sqrt(share)))
+    estimates = counts.where(F.col("n") >= s - eps + 1 - strayed)
+    return estimates.select("item", F.round(F.col("n") / F.lit(rate)).cast("bigint").alias("est_support"))
 
 
-def sample_rate(s: int, band: float = 0.2, z: float = 5.0, low: float = 0.8) -> float:
-    """Basket sample rate keeping a pair of support ``low * s`` within ``band`` at ``z`` sigmas."""
-    if s <= 0:
-        return 1.0
-    return min(1.0, 1.0 / (1.0 + band * band * low * s / (z * z)))
+def item_sample_rate(n_baskets: int, error_share: int = 1000) -> float:
+    """The basket sample rate that keeps every item's support within ``N / (2 * error_share)``."""
+    return sample_rate(n_baskets, band=1 / (2 * error_share), low=1.0)
 
 
-def sampled_frequent_pairs(graph: DataFrame, s: int, seed: int = 17) -> DataFrame:
+def sampled_frequent_pairs(edges: DataFrame, s: int, seed: int = 17) -> DataFrame:
     """Frequent pairs (support >= ``s``) estimated from a hash sample of whole baskets.
 
     Returns ``items, est_support`` with ``est_support = sample support / rate``.
     """
     rate = sample_rate(s)
-    buckets = 1 << 24
-    keep = F.pmod(F.xxhash64(F.lit(seed), "basket"), F.lit(buckets)) < int(rate * buckets)
-    sample = graph.where(keep) if rate < 1.0 else graph
     local_s = max(1, math.ceil(s * rate - 1e-9))
-    pairs = frequent_pairs(sample, local_s)
+    pairs = frequent_pairs(sample_baskets(edges, rate, seed), local_s)
     est = F.round(F.col("support") / F.lit(rate)).cast("bigint")
     return pairs.select("items", est.alias("est_support")).where(F.col("est_support") >= s)

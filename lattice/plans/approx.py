@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lattice.operators import approx as ap
 from lattice.operators import graph as gr
@@ -22,17 +21,17 @@ def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items in at least 1% of baskets, from bounded per-task summaries."""
-    graph = materialize(gr.edge_graph(_edges(spark, data_dir)))
-    sizes = graph.agg(F.countDistinct("basket").alias("n"), F.count(F.lit(1)).alias("e")).first()
-    return ap.approx_frequent_items(graph, int(sizes["n"]), int(sizes["e"]))
+    """Items in at least 1% of baskets, from bounded per-task summaries of a basket sample."""
+    edges = _edges(spark, data_dir)
+    rate = ap.item_sample_rate(ap.approx_baskets(edges))
+    sample = ap.sample_baskets(edges, rate)
+    return ap.approx_frequent_items(sample, gr.n_baskets(sample), sample.count(), rate=rate)
 
 
 def sampled_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent pairs (ceil(N/500)) estimated from a sample of whole baskets."""
-    graph = materialize(gr.edge_graph(_edges(spark, data_dir)))
-    n = gr.n_baskets(graph)
-    return ap.sampled_frequent_pairs(graph, max(1, gr.support_threshold(n, 500)))
+    edges = _edges(spark, data_dir)
+    return ap.sampled_frequent_pairs(edges, max(1, gr.support_threshold(ap.approx_baskets(edges), 500)))
 
 
 def likely_missing_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ change log; the current table is the latest row per key of that log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -158,25 +158,57 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("basket"), F.lit(EDGE_BUCKETS)).cast("int")
 
 
-def _pair_deltas(out: str):
+COUNTS = "item bigint, added bigint"
+
+
+def _frequent_items(counts: DataFrame, share: int, batch_id: int) -> DataFrame:
+    """Items in at least ``ceil(N / share)`` baskets after ``batch_id``, and whether they were ``fresh`` then.
+
+    ``counts`` holds the baskets each batch added to an item. Rows without an
+    item count the new baskets. There are at most ``share`` times the mean
+    number of items in a basket.
+    """
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("added")).otherwise(0)
+    support = counts.groupBy("item").agg(F.sum("added").alias("n"), F.sum(earlier).alias("before"))
+    totals = support.where("item IS NULL").first()
+    if totals is None:
+        return support.where("false").select("item", F.lit(False).alias("fresh"))
+    now, before = (max(1, support_threshold(totals[c], share)) for c in ("n", "before"))
+    return support.where(F.col("item").isNotNull() & (F.col("n") >= now)).select(
+        "item", (F.col("before") < before).alias("fresh")
+    )
+
+
+def _pairs(one: DataFrame, other: DataFrame, on: Column) -> DataFrame:
+    """Per pair of items, the baskets with an edge of ``one`` (n) and an edge of ``other`` (o) where ``on`` holds."""
+    met = one.alias("n").join(other.alias("o"), (F.col("n.basket") == F.col("o.basket")) & on)
+    ends = met.select(F.least("n.item", "o.item").alias("a"), F.greatest("n.item", "o.item").alias("b"))
+    return ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("added"))
+
+
+def _pair_deltas(out: str, share: int):
     """foreachBatch step: new distinct edges and the pair supports they add.
 
-    A new edge (i, b) adds one basket to the support of every pair {i, j} with
-    j already in b or arriving with it. Only edges of batches before this one
-    count as old, so a re-run of a batch recomputes the same output and
-    overwrites it: each batch is applied exactly once. Stored edges are
-    partitioned by a hash bucket of the basket, and a batch reads only the
-    buckets its own baskets fall in.
+    Only pairs of frequent items have counters. A new edge (i, b) adds one basket
+    to every pair {i, j} of them with j already in b or arriving with it. When an
+    item becomes frequent, its pairs are counted afresh over all stored edges;
+    such rows are ``whole`` and replace what earlier batches said.
+
+    Only batches before this one count as old, so a re-run of a batch recomputes
+    the same output and overwrites it: each batch is applied exactly once.
+    Stored edges are partitioned by a hash bucket of the basket, and without
+    newly frequent items a batch reads only the buckets its own baskets fall in.
     """
     edges_path = f"{out}/edges"
+    counts_path = f"{out}/item_counts"
     deltas_path = f"{out}/pair_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = materialize(_both_ends(batch).select("item", "basket").distinct().withColumn("bucket", _bucket()))
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most EDGE_BUCKETS values
-        old = read_batches(spark, edges_path, "item bigint, basket string, bucket int", before=batch_id)
-        old = old.where(F.col("bucket").isin(touched)).select("item", "basket")
+        stored = read_batches(spark, edges_path, "item bigint, basket string, bucket int", before=batch_id)
+        old = stored.where(F.col("bucket").isin(touched)).select("item", "basket")
         new = incoming.select("item", "basket").join(old, ["item", "basket"], "left_anti")
         new.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{edges_path}/batch_id={batch_id}"
@@ -184,28 +216,36 @@ def _pair_deltas(out: str):
         # With its schema given, a batch that brought only known edges reads as empty.
         written = spark.read.schema("item bigint, basket string, bucket int")
         new = written.parquet(f"{edges_path}/batch_id={batch_id}").select("item", "basket")
-        touched_old = old.join(new.select("basket").distinct(), "basket", "left_semi")
-        n, o = new.alias("n"), touched_old.alias("o")
-        with_old = n.join(o, "basket").select(
-            F.least("n.item", "o.item").alias("a"), F.greatest("n.item", "o.item").alias("b")
-        )
-        m = new.alias("m")
-        with_new = n.join(m, (F.col("n.basket") == F.col("m.basket")) & (F.col("n.item") < F.col("m.item"))).select(
-            F.col("n.item").alias("a"), F.col("m.item").alias("b")
+
+        baskets = new.select("basket").distinct().join(old, "basket", "left_anti")
+        added = new.groupBy("item").agg(F.count(F.lit(1)).alias("added")).unionByName(
+            baskets.agg(F.lit(None).cast("bigint").alias("item"), F.count(F.lit(1)).alias("added"))
         )
-        deltas = with_old.unionByName(with_new).groupBy("a", "b").agg(F.count(F.lit(1)).alias("added"))
+        added.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+        counts = read_batches(spark, counts_path, COUNTS, before=batch_id + 1)
+        frequent = materialize(_frequent_items(counts, share, batch_id))
+
+        steady = frequent.where("NOT fresh").select("item")
+        late, early = new.join(steady, "item"), old.join(steady, "item")
+        deltas = _pairs(late, early, F.lit(True)).unionByName(_pairs(late, late, F.col("n.item") < F.col("o.item")))
+        deltas = deltas.withColumn("whole", F.lit(False))
+        if not frequent.where("fresh").isEmpty():
+            known = stored.select("item", "basket").unionByName(new).join(frequent, "item")
+            once = (F.col("n.item") != F.col("o.item")) & (~F.col("o.fresh") | (F.col("n.item") < F.col("o.item")))
+            filled = _pairs(known.where("fresh"), known, once)
+            deltas = deltas.unionByName(filled.withColumn("whole", F.lit(True)))
         deltas.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
 
     return process
 
 
-def start_frequent_pairs(edges: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Keep pair supports current as edges arrive, late rows for old baskets included."""
+def start_frequent_pairs(edges: DataFrame, out: str, trigger: dict | None = None, share: int = 500) -> list[StreamingQuery]:
+    """Keep the supports of frequent pairs current as edges arrive, late rows for old baskets included."""
     trigger = trigger or {"availableNow": True}
     q = (
         edges.select("item", "basket")
         .writeStream.option("checkpointLocation", f"{out}/_checkpoints/pairs")
-        .foreachBatch(_pair_deltas(out))
+        .foreachBatch(_pair_deltas(out, share))
         .trigger(**trigger)
         .start()
     )
@@ -213,10 +253,15 @@ def start_frequent_pairs(edges: DataFrame, out: str, trigger: dict | None = None
 
 
 def frequent_pairs_result(spark: SparkSession, out: str, share: int = 500) -> DataFrame:
-    """Pairs held by at least ceil(N / share) baskets, N = distinct baskets so far."""
-    edges = read_batches(spark, f"{out}/edges", "item bigint, basket string, bucket int")
-    n = edges.select("basket").distinct().count()
-    s = max(1, support_threshold(n, share))
-    deltas = read_batches(spark, f"{out}/pair_deltas", "a bigint, b bigint, added bigint")
-    support = deltas.groupBy("a", "b").agg(F.sum("added").cast("bigint").alias("support"))
+    """Pairs held by at least ceil(N / share) baskets, N = distinct baskets so far.
+
+    ``share`` is at most the one that the stream was started with.
+    """
+    n = read_batches(spark, f"{out}/item_counts", COUNTS).where("item IS NULL").agg(F.sum("added")).first()[0]
+    s = max(1, support_threshold(n or 0, share))
+    deltas = read_batches(spark, f"{out}/pair_deltas", "a bigint, b bigint, added bigint, whole boolean")
+    # A pair's count starts with its latest whole row, or with its first row.
+    since = F.max(F.when(F.col("whole"), F.col("batch_id"))).over(Window.partitionBy("a", "b"))
+    current = deltas.withColumn("since", F.coalesce(since, F.lit(0))).where("batch_id >= since")
+    support = current.groupBy("a", "b").agg(F.sum("added").cast("bigint").alias("support"))
     return support.where(F.col("support") >= s).select(F.array("a", "b").alias("items"), "support")

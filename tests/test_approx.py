@@ -62,6 +62,29 @@ def test_sample_rate_shrinks_with_support():
     assert ap.sample_rate(10**7) < 0.001
 
 
+def test_samples_keep_their_bounds_with_a_hot_edge(spark):
+    n = 60_000
+    baskets = spark.range(n).select(F.concat(F.lit("b"), "id").alias("basket"), "id")
+    # Item k is in every k-th basket; one edge arrives 10,000 times.
+    items = F.explode(F.filter(F.array(*map(F.lit, [1, 2, 3, 50, 90, 99, 101, 130])), lambda k: F.col("id") % k == 0))
+    edges = baskets.select(items.alias("item"), "basket")
+    edges = edges.unionByName(spark.range(10_000).select(F.lit(130).alias("item"), F.lit("b0").alias("basket")))
+
+    rate = ap.item_sample_rate(n, error_share=20)
+    assert rate < 0.5
+    sample = ap.sample_baskets(edges, rate)
+    assert sample.count() == sample.distinct().count()
+    found = ap.approx_frequent_items(sample, gr.n_baskets(sample), sample.count(), share=5, error_share=20, rate=rate)
+    got = {r["item"]: r["est_support"] for r in found.collect()}
+    assert set(got) == {1, 2, 3}
+    assert all(abs(est - n / item) <= n / 20 for item, est in got.items())
+
+    assert ap.sample_rate(9000) < 0.1
+    pairs = {tuple(r["items"]): r["est_support"] for r in ap.sampled_frequent_pairs(edges, 9000).collect()}
+    assert {(1, 2), (1, 3), (2, 3)} >= set(pairs) >= {(1, 2), (1, 3)}
+    assert all(abs(est - n / (a * b)) <= 0.2 * n / (a * b) for (a, b), est in pairs.items())
+
+
 def test_likely_missing_edges_recovers_held_out_edges(spark):
     rnd = random.Random(11)
     baskets = {}

@@ -106,6 +106,31 @@ def test_repeated_delivery_changes_no_support(spark, scratch_dir):
         assert [tuple(r) for r in pairs] == [([1, 2], 2)]
 
 
+def test_pairs_of_rare_items_are_not_counted(spark, scratch_dir):
+    """Items become frequent, cease to be and return; a wide basket of rare items adds no pairs."""
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    wide = [(i, "wide") for i in range(1000, 3000)]
+    batches = [
+        [(i, f"a{b}") for b in range(8) for i in (1, 2)] + [(i, f"b{b}") for b in range(4) for i in (3, 4)] + wide,
+        [(5, f"c{b}") for b in range(30)] + [(3, "a0"), (3, "a0")],  # 3 and 4 fall below a tenth of the baskets
+        [(i, f"d{b}") for b in range(9) for i in (3, 4)] + [(1, "b0"), (2, "c0"), (1, "c0")],
+        [(3, "c1"), (4, "c1")],
+    ]
+    held = {}
+    for rows in batches:
+        edges = spark.createDataFrame(rows, "item bigint, basket string")
+        edges.coalesce(1).write.mode("append").parquet(landing)
+        run_available(edge_streams.start_frequent_pairs(spark.readStream.schema(edges.schema).parquet(landing), out, share=5))
+        for item, basket in rows:
+            held.setdefault(basket, set()).add(item)
+        least = -(-len(held) // 5)
+        few = {(a, b): sum({a, b} <= items for items in held.values()) for a in range(1, 6) for b in range(a + 1, 6)}
+        got = {tuple(r["items"]): r["support"] for r in edge_streams.frequent_pairs_result(spark, out, share=5).collect()}
+        assert got == {pair: n for pair, n in few.items() if n >= least}
+    counted = read_batches(spark, f"{out}/pair_deltas", "a bigint, b bigint, added bigint, whole boolean")
+    assert counted.where("a >= 1000 OR b >= 1000").isEmpty()
+
+
 def test_only_a_missing_folder_reads_as_empty(spark, scratch_dir):
     assert read_batches(spark, os.path.join(scratch_dir, "none"), "a int").count() == 0
     broken = os.path.join(scratch_dir, "broken", "batch_id=0")
