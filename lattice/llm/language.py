@@ -15,7 +15,6 @@ text if no language was learned. Repeated rows get equal predictions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +25,16 @@ from pyspark.sql import functions as F
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 _lower = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; signs for numbers, such as ½ or Ⅷ, are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased bytes of ``texts`` in rows of ``WINDOW``, zero padded, and the row count of each."""
     data = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -117,8 +120,9 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.char_length("text") - WINDOW, F.lit(1))) + 1
-    rows = labelled.where(draw < share[F.col("lang")]).select("lang", F.substring("text", start, F.lit(WINDOW))).collect()
-    rows = sorted(tuple(r) for r in rows if LETTER.search(r[1]))
+    drawn = labelled.where(draw < share[F.col("lang")]).select("lang", F.substring("text", start, F.lit(WINDOW)))
+    rows = drawn.distinct().collect()  # copies of a text are drawn together, and count once
+    rows = sorted(tuple(r) for r in rows if has_letter(r[1]))
     network = ByteNetwork(languages)
     if rows:
         x, n = windows([r[1] for r in rows])
@@ -139,7 +143,7 @@ def identify(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataF
             for first in range(0, len(whole), 512):
                 batch = whole.slice(first, 512)
                 texts = [t or "" for t in batch[at].to_pylist()]
-                told = [bool(network.languages and LETTER.search(t)) for t in texts]
+                told = [bool(network.languages and has_letter(t)) for t in texts]
                 language, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 if any(told):
                     x, rows = windows([t for t, ok in zip(texts, told) if ok])

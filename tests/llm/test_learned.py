@@ -25,10 +25,10 @@ def test_languages_of_unseen_texts(spark):
     network = language.learn(docs.where("doc_id < 200"))
     found = language.identify(docs.where("doc_id >= 200"), network).collect()
     assert sum(r.lang == r.lang_pred for r in found) >= 0.97 * len(found)
-    odd = language.identify(table(spark, [*ODD, (20, "123 456")]), network)
+    odd = language.identify(table(spark, [*ODD, (20, "123 456"), (21, "½ ① ² Ⅷ")]), network)
     assert odd.columns == ["doc_id", "text", "kept", "n_words", "lang_pred", "score"]
     unknown = {r.doc_id for r in odd.collect() if r.lang_pred == language.UNKNOWN}
-    assert unknown == {1, 2, 3, 20} and all(0 <= r.score <= 1 for r in odd.collect())
+    assert unknown == {1, 2, 3, 20, 21} and all(0 <= r.score <= 1 for r in odd.collect())
     nothing = language.learn(docs.where("false"))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {language.UNKNOWN}
 

@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from lattice.llm import quality
 from lattice.llm.quality import RULES, judge, keep_good, order_rules
 from tests.llm.rows import ODD, prose, table
 
@@ -50,3 +53,12 @@ def test_order_of_rules_changes_no_verdict(spark):
     verdicts = [sorted((r.doc_id, r.kept) for r in judge(docs, rules).collect()) for rules in (RULES, RULES[::-1])]
     assert verdicts[0] == verdicts[1]
     assert keep_good(table(spark, [])).count() == 0
+
+
+def test_a_measure_waits_for_its_rule(spark, monkeypatch):
+    """A document that the first rule rejects never reaches the measure of the second."""
+    fails = lambda docs, text: docs.withColumn("n_symbols", F.when(F.col(text).contains("#"), F.raise_error(F.lit("measured"))).otherwise(0).cast("bigint"))
+    monkeypatch.setitem(quality.STEPS, "n_symbols", fails)
+    monkeypatch.setattr(quality, "order_rules", lambda docs, rules, text: list(rules))
+    docs = table(spark, [*GOOD, (1, "# few words")])
+    assert keep_good(docs).count() == len(GOOD)
