@@ -5,9 +5,11 @@ more often than others. Its trie is intersected with Levenshtein automata of
 distance one into a single deterministic automaton, so one pass over a text
 finds all its terms, misspelled ones included. Beginnings must match exactly.
 
-A match counts less if its context window shows it inside quotation marks, as
-reported speech is rarely abuse. A logistic model turns the matches of a text
-into a score.
+A match whose context window shows it inside quotation marks counts for another
+share than a plain one, as reported speech is rarely abuse; the share is the one
+that explains the labels best. A logistic model turns the matches of a text into
+a score. Only term counts and match features of the labelled sample are gathered,
+never its texts.
 
 Null and empty texts are scored like texts without matches. Repeated rows get
 equal scores. Without labels of both kinds every score is 0.
@@ -25,29 +27,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters looked at before and after a match, and what a quoted match counts.
-CONTEXT, QUOTED = 60, 0.3
+from lattice.operators.storage import materialize
+
+#: Characters looked at before and after a match.
+CONTEXT = 60
+#: What a quoted match may count; the first is taken where the labels show no difference.
+QUOTED = (0.3, 0.0, 0.1, 0.5, 0.7, 1.0)
 OPENING, CLOSING = re.compile("[\"“„«][^\"”“»\n]*$"), re.compile("^[^\"“„«\n]*[\"”“»]")
 WORD = re.compile(r"[^\W_](?:[\w!@$*'-]*[^\W_])?")
 STEMS = (5, 6, 7)
 
 
-def lexicon(texts: list[str], toxic: list[int], terms: int = 80) -> dict[tuple[str, bool], float]:
-    """Weights of at most ``terms`` words and as many word beginnings, keyed by text and whether it is a beginning."""
-    seen = {0: Counter(), 1: Counter()}
-    for text, label in zip(texts, toxic):
-        words = {w.lower() for w in WORD.findall(text) if len(w) > 3}
-        seen[label].update({(w, False) for w in words} | {(w[:n], True) for w in words for n in STEMS if len(w) > n})
-    bad, good = sum(toxic), len(toxic) - sum(toxic)
-    weight = {}
-    for term, n in seen[1].items():
-        odds = (n + 0.5) / (bad + 1) / ((seen[0][term] + 0.5) / (good + 1))
-        if n >= max(4, bad / 200) and odds >= 6:
-            weight[term] = math.log(odds)
+def lexicon(sample: DataFrame, good: int, bad: int, terms: int = 80) -> dict[tuple[str, bool], float]:
+    """Weights of at most ``terms`` words and as many word beginnings, keyed by text and whether it is a beginning.
+
+    ``sample`` holds the ``text`` and ``toxic`` of ``good`` and ``bad`` documents.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for text, label in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                words = {w.lower() for w in WORD.findall(text) if len(w) > 3}
+                seen.update((w, False, label) for w in words)
+                seen.update((w, True, label) for w in {w[:n] for w in words for n in STEMS if len(w) > n})
+            rows = [{"term": t, "stem": stem, "toxic": label, "n": n} for (t, stem, label), n in seen.items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+    kinds = [("term", pa.string()), ("stem", pa.bool_()), ("toxic", pa.int32()), ("n", pa.int64())]
+    counts = sample.select("text", "toxic").mapInArrow(count, "term string, stem boolean, toxic int, n long")
+    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
+    seen = counts.groupBy("term", "stem").agg(of(1).alias("bad"), of(0).alias("good"))
+    odds = (F.col("bad") + 0.5) / (bad + 1) / ((F.col("good") + 0.5) / (good + 1))
+    telling = seen.withColumn("odds", odds).where((F.col("bad") >= max(4, bad / 200)) & (F.col("odds") >= 6))
+    telling = materialize(telling.withColumn("weight", F.ln("odds")))
     best: dict[tuple[str, bool], float] = {}
     for stem in (False, True):
-        ranked = sorted((t for t in weight if t[1] == stem), key=lambda t: (-seen[1][t] * weight[t], t))
-        best |= {t: weight[t] for t in ranked[:terms]}
+        ranked = telling.where(F.col("stem") == stem).orderBy(F.desc(F.col("bad") * F.col("weight")), "term")
+        best |= {(r.term, stem): r.weight for r in ranked.limit(terms).collect()}
     return best
 
 
@@ -138,54 +155,82 @@ class Automaton:
 
 
 class ToxicityModel:
-    """Lexicon, automaton and logistic weights."""
-
-    def __init__(self, texts: list[str], toxic: list[int]):
-        self.ready = 0 < sum(toxic) < len(toxic)
-        if not self.ready:
-            return
-        self.weights = lexicon(texts, toxic)
-        self.automaton = Automaton(list(self.weights))
-        self.values = np.array([*self.weights.values(), 0.0])
-        x, y = np.array([self.features(t) for t in texts]), np.array(toxic)
-        self.scale = np.abs(x).max(axis=0) + 1e-9
-        x = x / self.scale
-        self.model = np.zeros(x.shape[1])
-        for _ in range(30):  # Newton's method for the regularised likelihood
-            p = 1 / (1 + np.exp(-x @ self.model))
-            slope = x.T @ (p - y) + 0.1 * self.model
-            self.model -= np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 0.1 * np.eye(len(slope)), slope)
-
-    def features(self, text: str) -> list[float]:
-        where, terms = self.automaton.matches(text)
+    """Lexicon, automaton and logistic weights; without a fit every score is 0."""
+
+    def __init__(self, weights: dict[tuple[str, bool], float]):
+        self.automaton = Automaton(list(weights))
+        self.values = np.array([*weights.values(), 0.0])
+        self.quoted, self.scale, self.model = QUOTED[0], None, None
+
+    def fit(self, tried: list[np.ndarray], toxic: np.ndarray) -> None:
+        """Learn from the features under each share of ``QUOTED``, and keep the share that fits best."""
+        least = math.inf
+        for share, x in zip(QUOTED, tried):
+            scale = np.abs(x).max(axis=0) + 1e-9
+            x, model = x / scale, np.zeros(x.shape[1])
+            for _ in range(30):  # Newton's method for the regularised likelihood
+                p = 1 / (1 + np.exp(-x @ model))
+                slope = x.T @ (p - toxic) + 0.1 * model
+                model -= np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 0.1 * np.eye(len(slope)), slope)
+            z = x @ model
+            loss = (np.logaddexp(0, z) - toxic * z).sum() + 0.05 * model @ model
+            if loss < least - 1e-6:
+                least, self.quoted, self.scale, self.model = loss, share, scale, model
+
+    def matches(self, text: str) -> list[tuple[int, bool]]:
+        """The terms found in ``text``, and whether each stands in quotation marks."""
+        found = []
+        for at, term in zip(*(a.tolist() for a in self.automaton.matches(text))):
+            quoted = OPENING.search(text[max(0, at - CONTEXT) : at]) and CLOSING.search(text[at : at + CONTEXT])
+            found.append((term, bool(quoted)))
+        return found
+
+    def features(self, matches: list[tuple[int, bool]], length: int, share: float) -> list[float]:
+        """What ``matches`` in a text of ``length`` say if quoted ones count for ``share``."""
         best: dict[int, float] = {}
         total = 0.0
-        for at, term in zip(where.tolist(), terms.tolist()):
-            quoted = OPENING.search(text[max(0, at - CONTEXT) : at]) and CLOSING.search(text[at : at + CONTEXT])
-            value = self.values[term] * (QUOTED if quoted else 1)
+        for term, quoted in matches:
+            value = self.values[term] * (share if quoted else 1)
             best[term] = max(best.get(term, 0.0), value)
             total += value
         top = sorted(best.values(), reverse=True)
-        density = total / (len(text) / 100 + 5)
+        density = total / (length / 100 + 5)
         return [1.0, sum(top), top[0] if top else 0.0, math.log1p(total), density, math.sqrt(density)]
 
     def score(self, text: str | None) -> float:
         """How likely ``text`` is labelled toxic."""
-        if not self.ready:
+        if self.model is None:
             return 0.0
-        z = float(np.array(self.features(text or "")) / self.scale @ self.model)
+        body = text or ""
+        z = float(np.array(self.features(self.matches(body), len(body), self.quoted)) / self.scale @ self.model)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_label: int = 3000) -> ToxicityModel:
+def learn(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", per_label: int = 3000
+) -> ToxicityModel:
     """A model from about ``per_label`` documents of each label; ``labels`` holds ``key`` and ``toxic``."""
     labels = labels.select(key, F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_label / counts.get(1, 1)).otherwise(per_label / counts.get(0, 1))
     drawn = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
-    rows = docs.select(key, "text").dropna().join(F.broadcast(drawn), key).select("text", "toxic").collect()
-    rows = sorted(tuple(r) for r in rows)
-    return ToxicityModel([r[0] for r in rows], [r[1] for r in rows])
+    bodies = docs.select(key, F.col(text).alias("text")).dropna()
+    sample = materialize(bodies.join(F.broadcast(drawn), key).select("text", "toxic"))
+    seen = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    if len(seen) < 2:
+        return ToxicityModel({})
+    model = ToxicityModel(lexicon(sample, seen[0], seen[1]))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(model.matches(t), len(t)) for t in batch[0].to_pylist()]
+            values = [[v for share in QUOTED for v in model.features(m, n, share)] for m, n in found]
+            yield pa.RecordBatch.from_arrays([batch[1], pa.array(values, pa.list_(pa.float64()))], ["toxic", "features"])
+
+    rows = sorted(map(tuple, sample.mapInArrow(describe, "toxic int, features array<double>").collect()))
+    features = np.array([r[1] for r in rows])
+    model.fit(np.split(features, len(QUOTED), axis=1), np.array([r[0] for r in rows]))
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -49,6 +49,20 @@ def test_misspelled_and_quoted_terms(spark):
     assert {r.score for r in toxicity.score(docs, toxicity.learn(docs, labels.where("toxic = 0"))).collect()} == {0.0}
 
 
+def test_labels_decide_what_quotation_means(spark):
+    # "grumbel" stands in for an abusive word. In one table quoting it is fine, in the other as bad as saying it.
+    said = [(i, f"{prose(i, 20)} you grumbel {prose(-i, 20)}") for i in range(60)]
+    quoted = [(i + 100, f'{prose(i + 100, 20)} "you grumbel" {prose(-i, 20)}') for i in range(60)]
+    fine = [(i + 200, prose(i + 200, 42)) for i in range(600)]
+    docs = table(spark, said + quoted + fine).withColumnRenamed("text", "body")
+    for bad in (0, 1):
+        rows = [(k, 1) for k, _ in said] + [(k, bad) for k, _ in quoted] + [(k, 0) for k, _ in fine]
+        model = toxicity.learn(docs, spark.createDataFrame(rows, "doc_id long, toxic int"), text="body")
+        assert (model.quoted >= 0.7) == bool(bad)
+        assert model.score(f'{prose(7, 20)} "you grumbel" {prose(8, 20)}') > 0.5 or not bad
+        assert model.score(f"{prose(7, 20)} you grumbel {prose(8, 20)}") > 0.5
+
+
 def test_automaton_accepts_one_edit():
     automaton = toxicity.Automaton([("grumbel", False), ("snorf", True)])
     hits = lambda text: [int(t) for t in automaton.matches(text)[1]]
