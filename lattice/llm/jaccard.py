@@ -12,10 +12,13 @@ Signatures held by few sets give pairs, which stay if they share as many
 signatures as similar sets must. A signature held by many (a passage or a family
 of near copies) is not expanded. A set that holds at most ``e`` such signatures
 and empty partitions still agrees elsewhere with every similar set; the others
-are joined to the holders of their signatures. What is connected so far is a
-family, and each family is compared block by block as a matrix product. No
-candidate is dropped, and no task sees more than two blocks. Equal sets are one
-set throughout.
+are joined to the holders of their signatures, but for the most widely held
+ones that similar sets can do without. What is connected so far is a family.
+Passages that many documents quote connect unrelated ones, ever more of them in
+a growing table. So a family of more than one block is split by the same rules
+with the elements themselves as signatures. Each family is then compared block
+by block as a matrix product. No candidate is dropped, and no task sees more
+than two blocks. Equal sets are one set throughout.
 
 Texts without words, null texts included, are linked with nothing. Repeated rows
 are linked by their equal texts. An empty table gives an empty result.
@@ -216,25 +219,18 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
     return meets.groupBy("component", "i", "j").applyInArrow(run, "a long, b long")
 
 
-def link_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
-) -> DataFrame:
-    """``key, n_shingles, component_id`` of every document.
-
-    Two documents are linked when their sets of ``width``-word shingles, in
-    lower case, share at least ``percent`` per cent of their union. The
-    component is the smallest key reachable by links.
-    """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = materialize(_sets(docs, "key", "text", width))
-
-    # Signature holders, each set once, with the number of holders.
-    held = _signatures(docs, "text", width, percent)
+def _shared(held: DataFrame) -> DataFrame:
+    """``sig, print, spare, holders`` of signatures that several sets hold, each set once."""
     by_sig = F.expr("lag(print) OVER (PARTITION BY sig ORDER BY print)")
     once = held.withColumn("_before", by_sig).where("_before IS NULL OR _before != print").drop("_before")
-    shared = materialize(once.withColumn("holders", F.expr("count(*) OVER (PARTITION BY sig)")).where("holders > 1"))
+    return materialize(once.withColumn("holders", F.expr("count(*) OVER (PARTITION BY sig)")).where("holders > 1"))
 
-    shared = shared.withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect all similar sets, from ``sig, tier, print, spare, holders``.
+
+    Similar sets share more than ``spare`` signatures in some tier, for the ``spare`` of either.
+    """
     many = shared.where(F.col("holders") > FEW)
     left = F.min("spare") - F.count_if(F.col("holders") > FEW)
     spares = shared.groupBy("print", "tier").agg(left.alias("left"))
@@ -251,19 +247,46 @@ def link_groups(
     for side in ("a", "b"):
         pairs = pairs.join(spares.withColumnRenamed("print", side), [side, "tier"]).where("n > left").drop("left")
 
-    exposed = many.join(spares.where("left < 0"), ["print", "tier"], "left_semi")
+    # The least held signature that similar sets share is never among the `spare` most widely held ones of either.
+    place = F.expr("row_number() OVER (PARTITION BY print, tier ORDER BY holders DESC, sig DESC)")
+    exposed = many.withColumn("_place", place).where("_place > spare")
     first = exposed.groupBy("sig").agg(F.min("print").alias("b"))
-    edges = pairs.select("a", "b").union(exposed.join(first, "sig").select(F.col("print").alias("a"), "b"))
-    families = connected_components(edges).withColumnRenamed("node", "print")
-
-    # One document for each set, with the blocks of its family.
-    members = sets.groupBy("print").agg(F.min("key").alias("_key"), F.min("size").alias("size")).join(families, "print")
-    total = members.groupBy("component").agg(F.sum("size").alias("_size"), F.count("*").alias("_n"))
-    blocks = F.ceil(F.greatest(F.col("_size") / BLOCK_ELEMENTS, F.col("_n") / BLOCK_SETS)).cast("int")
-    members = materialize(members.join(total, "component").select("_key", "print", "component", blocks.alias("blocks")))
-    maybe, _ = sift(docs, "key", members.select("_key"))
-    wanted = maybe.join(members, F.col("key").eqNullSafe(F.col("_key")))
-    groups = connected_components(_family_links(_elements(wanted, "text", width), percent))
+    return pairs.select("a", "b").union(exposed.join(first, "sig").select(F.col("print").alias("a"), "b"))
+
+
+def link_groups(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
+) -> DataFrame:
+    """``key, n_shingles, component_id`` of every document.
+
+    Two documents are linked when their sets of ``width``-word shingles, in
+    lower case, share at least ``percent`` per cent of their union. The
+    component is the smallest key reachable by links.
+    """
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sets = materialize(_sets(docs, "key", "text", width))
+
+    def members(edges: DataFrame) -> DataFrame:
+        """One document for each set on an edge, with its family and the blocks of that."""
+        families = connected_components(edges).withColumnRenamed("node", "print")
+        one = sets.groupBy("print").agg(F.min("key").alias("_key"), F.min("size").alias("size")).join(families, "print")
+        total = one.groupBy("component").agg(F.sum("size").alias("_size"), F.count("*").alias("_n"))
+        blocks = F.ceil(F.greatest(F.col("_size") / BLOCK_ELEMENTS, F.col("_n") / BLOCK_SETS)).cast("int")
+        return materialize(one.join(total, "component").select("_key", "print", "component", blocks.alias("blocks")))
+
+    def elements(some: DataFrame) -> DataFrame:
+        maybe, _ = sift(docs, "key", some.select("_key"))
+        return _elements(maybe.join(some, F.col("key").eqNullSafe(F.col("_key"))), "text", width)
+
+    shared = _shared(_signatures(docs, "text", width, percent))
+    found = members(_candidates(shared.withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))))
+    large = found.where("blocks > 1")
+    if not large.isEmpty():
+        # Single elements as signatures: similar sets share `percent` per cent of either.
+        spare = F.ceil(F.size("elements") * percent / 100).cast("int") - 1
+        held = elements(large).select(F.explode("elements").alias("sig"), "print", spare.alias("spare"))
+        found = found.where("blocks = 1").union(members(_candidates(_shared(held).withColumn("tier", F.lit(0)))))
+    groups = connected_components(_family_links(elements(found), percent))
 
     grouped = sets.where("print IS NOT NULL").join(groups, F.col("print") == F.col("node"), "left")
     grouped = grouped.select("key", "size", F.coalesce("component", "print").alias("_group"))

@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lattice.llm import jaccard
 from lattice.operators.components import connected_components
 from lattice.llm.jaccard import link_groups
 from tests.llm.rows import ODD, prose, table
@@ -57,6 +58,23 @@ def test_large_family_and_shared_passage(spark):
     check(spark, rows)
 
 
+def test_quoted_passages_do_not_make_one_large_family(spark, monkeypatch):
+    compared = []
+
+    def links(members, percent, run=jaccard._family_links):
+        members = members.localCheckpoint()
+        compared.extend(r["count"] for r in members.groupBy("component").count().collect())
+        return run(members, percent)
+
+    monkeypatch.setattr(jaccard, "_family_links", links)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    passage = prose(2, 90)
+    rows = [(i, f"{prose(100 + i, 25)} {passage} {prose(200 + i, 25)}") for i in range(60)]
+    rows += [(500 + i, edited(rows[7][1], i, 1)) for i in range(4)]
+    check(spark, rows)
+    assert max(compared) == 5
+
+
 def test_links_at_the_limit(spark):
     # 8 of 10 shingles in common link, 7 of 9 do not.
     words = prose(5, 40).split()
