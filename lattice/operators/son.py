@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from lattice.operators.storage import materialize
 
 #: Edges in a chunk that one task mines; with their text ids they take some 100 MB.
 CHUNK_EDGES = 1_000_000
+#: Most sets that leave a task at once.
+SETS = 100_000
 
 
 def basket_ranks(graph: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -111,7 +114,7 @@ def chunk_thresholds(chunks: DataFrame, s: int) -> dict[int, int]:
     return {int(r["chunk"]): max(1, int(r["local_threshold"])) for r in rows}
 
 
-def _threshold_of(thresholds: dict[int, int]) -> Column:
+def threshold_of(thresholds: dict[int, int]) -> Column:
     """The chunk's threshold as a literal map lookup: no join, stays in generated code."""
     pairs = []
     for chunk, t in sorted(thresholds.items()):
@@ -132,7 +135,7 @@ def son_local_itemsets(graph: DataFrame, chunks: DataFrame | None, k: int, s: in
     thresholds = chunk_thresholds(tagged, s)
     if not thresholds:
         return graph.sparkSession.createDataFrame([], "chunk int, items array<bigint>, local_support bigint")
-    threshold = _threshold_of(thresholds)
+    threshold = threshold_of(thresholds)
 
     def frequent(occ: DataFrame) -> DataFrame:
         counted = count_occurrences(occ, ["chunk"], "local_support")
@@ -237,14 +240,21 @@ def son_candidates(graph: DataFrame, k: int, s: int, n_chunks: int | None = None
     else:
         tagged = edges.join(assign_chunks(graph, n_chunks, by), "basket")
 
-    def mine(chunk: pd.DataFrame) -> pd.DataFrame:
-        items, names = pd.factorize(chunk["item"], sort=True)
-        baskets, own = pd.factorize(chunk["basket"])
-        found = [names.to_numpy()[sets] for sets in chunk_itemsets(items, baskets, k, max(1, -(-s * len(own) // n_baskets)))]
-        return pd.DataFrame({"items": pd.Series([row for sets in found for row in sets], dtype=object)})
-
     kind = graph.schema["item"].dataType.simpleString()
-    return tagged.groupBy("chunk").applyInPandas(mine, f"items array<{kind}>").distinct()
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = pa.Table.from_batches(batches)
+        items, names = pd.factorize(chunk["item"].to_pandas(), sort=True)
+        baskets, own = pd.factorize(chunk["basket"].to_pandas())
+        names = pa.array(names, chunk.schema.field("item").type)
+        # Sets leave as they are found: a chunk can hold many more than fit into memory.
+        for sets in chunk_itemsets(items, baskets, k, max(1, -(-s * len(own) // n_baskets))):
+            for first in range(0, len(sets), SETS):
+                part = sets[first : first + SETS]
+                lists = pa.ListArray.from_arrays(np.arange(0, part.size + 1, k, dtype=np.int32), names.take(pa.array(part.ravel())))
+                yield pa.RecordBatch.from_arrays([lists], ["items"])
+
+    return tagged.groupBy("chunk").applyInArrow(mine, f"items array<{kind}>").distinct()
 
 
 def son(graph: DataFrame, k: int, s: int, n_chunks: int | None = None, by: str = "hash") -> DataFrame:

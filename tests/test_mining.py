@@ -228,6 +228,7 @@ def test_wide_basket_without_shared_pairs(spark):
     began = time.monotonic()
     assert bq.bicliques_apriori(graph, 2, 2).count() == 0
     assert bq.bicliques_apriori(graph, 3, 2).count() == 0
+    assert bq.bicliques_son(graph, 3, 2, n_chunks=3).count() == 0
     assert maximal_bicliques(graph).count() == 0
     assert time.monotonic() - began < 60
 
@@ -236,7 +237,11 @@ def test_wide_basket_without_shared_pairs(spark):
 @pytest.mark.parametrize("k,s", [(2, 2), (2, 3), (3, 2), (4, 2)])
 def test_bicliques_match_brute_force(spark, seed, k, s):
     baskets = random_baskets(seed)
-    got = [(tuple(r["items"]), tuple(r["baskets"])) for r in bq.bicliques_apriori(graph_of(spark, baskets), k, s).collect()]
+    graph = graph_of(spark, baskets)
+    got = [(tuple(r["items"]), tuple(r["baskets"])) for r in bq.bicliques_apriori(graph, k, s).collect()]
+    for n_chunks in (None, 3):
+        two_pass = bq.bicliques_son(graph, k, s, n_chunks).collect()
+        assert sorted((tuple(r["items"]), tuple(r["baskets"])) for r in two_pass) == sorted(got)
     want = []
     for items in brute_frequent(baskets, k, s):
         held = sorted(b for b, its in baskets.items() if set(items) <= set(its))
