@@ -77,21 +77,36 @@ def city_count_result(spark: SparkSession, out: str) -> DataFrame:
     return latest_version(spark, f"{out}/counts", "name string, n bigint").where(F.col("n").isNotNull())
 
 
+#: Cities and countries share this many states. It must not change while a stream goes on.
+BUCKETS = 1024
+KEY = ["kind", "key"]
+LINE = [*KEY, "line_id", "code", "large"]
+LINES = "kind array<string>, key array<string>, line_id array<bigint>, code array<string>, large array<int>"
+
+
+def _newest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The row with the greatest ``line_id`` for each city or country; of equal ones the first."""
+    return rows.iloc[::-1].sort_values("line_id", kind="stable").drop_duplicates(KEY, keep="last")
+
+
 def _newest_changes(
     key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """What the newest line of one city or country changes: cities taken from or added to a code, or its name."""
-    line_id, code, large, name = max(row for part in parts for row in part[LINE].itertuples(index=False, name=None))
-    old = state.get if state.exists else (-(2**63), None, 0)
-    if line_id > old[0]:
-        state.update((line_id, code, large))
-        if key[0] == "country":
-            yield pd.DataFrame({"code": [code], "n": [0], "name": [name]})
-        elif old[1:] != (code, large):
-            yield pd.DataFrame({"code": [old[1], code], "n": [-old[2], large], "name": [None, None]})
-
-
-LINE = ["line_id", "code", "large", "name"]
+    """What the newest lines of a bucket change: cities taken from or added to codes, and names."""
+    kept = pd.DataFrame(dict(zip(LINE, state.get if state.exists else [[]] * len(LINE))))
+    kept = kept.astype({"line_id": "int64", "large": "int64"})
+    now = kept.assign(name=None, new=False)
+    for part in parts:
+        now = _newest(pd.concat([now, part[[*LINE, "name"]].assign(new=True)], ignore_index=True))
+    changed = now[now["new"]]
+    state.update(tuple(now[c].tolist() for c in LINE))
+    taken = kept.merge(changed[KEY], on=KEY)
+    cities = pd.concat([changed.assign(n=changed["large"]), taken.assign(n=-taken["large"])], ignore_index=True)
+    cities = cities[cities["kind"] == "city"].groupby("code", as_index=False)["n"].sum()
+    countries = changed[changed["kind"] == "country"]
+    yield pd.concat([cities.assign(name=None), countries.assign(n=0)], ignore_index=True)[["code", "n", "name"]]
+
+
 CODES = "code string, n bigint, name string"
 
 
@@ -134,8 +149,10 @@ def start_current_city_count(
         F.lit("").alias("name"),
     )
     country = countries.select(F.lit("country"), "code", "line_id", "code", F.lit(0), "name")
-    changes = city.union(country).groupBy("kind", "key").applyInPandasWithState(
-        _newest_changes, CODES, "line_id bigint, code string, large int", "update", GroupStateTimeout.NoTimeout
+    # A call for every city would cost more than all else, so each one serves a bucket of them.
+    bucket = F.pmod(F.xxhash64("kind", "key"), F.lit(BUCKETS)).alias("bucket")
+    changes = city.union(country).select("*", bucket).groupBy("bucket").applyInPandasWithState(
+        _newest_changes, CODES, LINES, "update", GroupStateTimeout.NoTimeout
     )
 
     def publish(changed: DataFrame, batch_id: int) -> None:

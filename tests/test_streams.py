@@ -203,3 +203,17 @@ def test_a_correction_removes_a_name(spark, scratch_dir):
         run_available(city_streams.start_current_city_count(every.where("path = 't'"), every.where("path = 'c'"), out))
         found.append([tuple(r) for r in city_streams.city_count_result(spark, out).collect()])
     assert found == [[("Alpha", 3)], []]
+
+
+def test_many_cities_are_counted_in_few_calls(spark, scratch_dir):
+    lines, out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "out")
+    fields = F.concat_ws("\t", "id", F.lit("Town"), F.lit("AAA"), F.lit("D"), F.lit(LARGE))
+    towns = spark.range(60_000).select(F.col("id").alias("line_id"), F.lit("t").alias("path"), fields.alias("line"))
+    schema = "line_id long, path string, line string"
+    towns.union(spark.createDataFrame([country(1, "AAA", "Alpha")], schema)).coalesce(1).write.parquet(lines)
+    every = spark.readStream.schema(schema).parquet(lines)
+    queries = city_streams.start_current_city_count(every.where("path = 't'"), every.where("path = 'c'"), out)
+    run_available(queries)
+    assert [tuple(r) for r in city_streams.city_count_result(spark, out).collect()] == [("Alpha", 60_000)]
+    (state,) = queries[1].lastProgress["stateOperators"]
+    assert state["numRowsTotal"] <= city_streams.BUCKETS
