@@ -23,10 +23,10 @@ import re
 import zlib
 from array import array
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,10 @@ from lattice.operators.storage import materialize
 CAPACITY = 2048
 #: Branches looked at before the search for one filling settles for the best so far.
 EFFORT = 5000
-#: Sequences filled in the search for a better packing than the first one.
-PACKINGS = 20_000
+#: Sequences filled, and branches looked at for that, in one search for a better packing of some sequences.
+PACKINGS, BRANCHES = 20_000, 500_000
+#: Pieces in the sequences that are packed anew together: few are searched through, more can hold what few lack.
+TOGETHER = 25, 200
 #: Buckets in which the pieces of one length are numbered.
 BUCKETS = 64
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -205,10 +207,12 @@ def _first_packing(histogram: dict[int, int], capacity: int) -> Iterator[tuple[i
         yield times, filling
 
 
-def _completions(room: int, lengths: list[int], left: dict[int, int], waste: int) -> Iterator[list[int]]:
-    """All ways to fill ``room`` up to at most ``waste``, larger pieces first, that no piece left could improve."""
-    stack = [(room, (), len(lengths))]
-    while stack:
+def _completions(
+    largest: int, capacity: int, lengths: list[int], left: dict[int, int], waste: int, effort: Iterator[int]
+) -> Iterator[list[int]]:
+    """All ways to fill the sequence of ``largest`` up to at most ``waste``, larger pieces first, that no piece left could improve."""
+    stack = [(capacity - largest, (largest,), len(lengths))]
+    while stack and next(effort, None) is not None:
         open_, taken, end = stack.pop()
         fits = next((k for k in lengths if k <= open_ and taken.count(k) < left[k]), None)
         if fits is None and open_ <= waste:
@@ -219,21 +223,19 @@ def _completions(room: int, lengths: list[int], left: dict[int, int], waste: int
 
 
 def _packing_within(histogram: dict[int, int], capacity: int, most: int) -> list[list[int]] | None:
-    """A packing into at most ``most`` sequences, or None if there is none or ``PACKINGS`` fillings did not find it."""
+    """A packing into at most ``most`` sequences, or None if there is none or the search did not find it."""
     left = dict(histogram)
     waste = most * capacity - sum(k * n for k, n in left.items())
     done: list[list[int]] = []
     open_branches: list[Iterator[list[int]]] = []
     wasted = [0]
+    effort = iter(range(BRANCHES))
     for _ in range(PACKINGS):
         lengths = sorted(k for k, n in left.items() if n)
         if not lengths:
             return done
         # Go down: fill the sequence of the largest piece left.
-        largest = lengths[-1]
-        room = capacity - largest
-        others = dict(left) | {largest: left[largest] - 1}
-        open_branches.append(iter([[largest, *c] for c in _completions(room, lengths, others, waste - wasted[-1])]))
+        open_branches.append(_completions(lengths[-1], capacity, lengths, dict(left), waste - wasted[-1], effort))
         while (filling := next(open_branches[-1], None)) is None:
             # Go back: no filling here stays within the waste allowed.
             open_branches.pop()
@@ -249,29 +251,40 @@ def _packing_within(histogram: dict[int, int], capacity: int, most: int) -> list
     return None
 
 
+def _emptiest(packing: Counter[tuple[int, ...]], fullest: int, room: int) -> Counter[tuple[int, ...]]:
+    """Sequences with up to ``room`` pieces, the emptiest of each kind in turn, filled up to ``fullest`` at most."""
+    kinds, some = sorted((f for f in packing if sum(f) <= fullest), key=sum), Counter()
+    while kinds := [f for f in kinds if some[f] < packing[f] and len(f) <= room]:
+        for filling in kinds:
+            if len(filling) <= room:
+                some[filling] += 1
+                room -= len(filling)
+    return +some
+
+
 def fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
     """``(times, lengths)``: how to pack ``histogram`` pieces of each length.
 
-    The first packing stands unless it takes more sequences than the pieces fill
-    and few enough pieces are left over to look for a better one.
+    While the packing takes more sequences than the pieces fill, some of the
+    emptiest are packed anew into one fewer, and so are all others like them.
     """
-    best = list(_first_packing(histogram, capacity))
+    packing = Counter({tuple(filling): times for times, filling in _first_packing(histogram, capacity)})
     least = -(-sum(k * n for k, n in histogram.items()) // capacity)
-    # Sequences without waste stay; the others are packed anew.
-    full = [(times, filling) for times, filling in best if sum(filling) == capacity]
-    rest: dict[int, int] = defaultdict(int)
-    for times, filling in best:
-        for k in filling if sum(filling) < capacity else ():
-            rest[k] += times
-    count = sum(times for times, _ in best)
-    for some, kept in ((histogram, []), (rest, full)):
-        while count > least and sum(some.values()) <= PACKINGS // 100:
-            better = _packing_within(some, capacity, count - 1 - sum(times for times, _ in kept))
+    # Sequences without waste may help or only make the search longer.
+    for together, fullest in product(TOGETHER, (capacity, capacity - 1)):
+        while packing.total() > least:
+            some = _emptiest(packing, fullest, together)
+            lengths = Counter(k for filling in some.elements() for k in filling)
+            better = _packing_within(lengths, capacity, some.total() - 1) if some else None
             if better is None:
                 break
-            best = kept + [(1, filling) for filling in better]
-            count -= 1
-    return best
+            times = min(packing[filling] // n for filling, n in some.items())
+            for filling, n in some.items():
+                packing[filling] -= times * n
+            for filling in better:
+                packing[tuple(filling)] += times
+            packing = +packing
+    return [(times, list(filling)) for filling, times in packing.items()]
 
 
 def pack(cut: DataFrame, key: str = "doc_id", capacity: int = CAPACITY) -> DataFrame:

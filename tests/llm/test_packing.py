@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lattice.llm import packing
 from lattice.llm.packing import WordTokenizer, fillings, pack, pieces
 from lattice.operators.storage import materialize
 from tests.llm.rows import ODD, prose, table
@@ -93,6 +94,19 @@ def test_few_pieces_are_packed_as_tightly_as_possible():
         assert sum(times for times, _ in packed) == fewest(lengths, 100)
 
 
+def test_a_packing_is_improved_however_many_pieces_there_are():
+    # The first packing takes over 3 per cent more sequences than needed.
+    lengths = [51, 66, 35, 57, 55, 42, 18, 62, 34, 23, 28, 18]
+    for times in (1, 30, 1000):
+        packed = fillings({k: n * times for k, n in Counter(lengths).items()}, 100)
+        held = Counter()
+        for n, filling in packed:
+            assert sum(filling) <= 100
+            held.update({k: n * m for k, m in Counter(filling).items()})
+        assert held == {k: n * times for k, n in Counter(lengths).items()}
+        assert sum(n for n, _ in packed) <= 1.02 * fewest(lengths, 100) * times
+
+
 def test_word_ids_equal_those_of_the_tokenizer(vocabulary):
     encode, own = Tokenizer.from_file(vocabulary).encode, WordTokenizer(vocabulary)
     texts = ["ΣΑΣ ς Σ", "<|endoftext|>a B<|endoftext|>c", "é ́x", "İstanbul ǅ Å", "a\x00b\x7f c\x1cd", "ß½① ²Ⅷ", "don't I'LL we'd"]
