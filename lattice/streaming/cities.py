@@ -17,8 +17,9 @@ from lattice.streaming.common import latest_version, publish_batches
 
 def _publish_counts(counts: DataFrame, path: str, batch_id: int) -> None:
     # One file, so that a version appears at once; the row without a count marks it, even if empty.
+    # The shuffle leaves a task to each part of the counts. One task for all would hold the memory of all.
     marked = counts.unionByName(counts.sparkSession.createDataFrame([(None, None)], "name string, n bigint"))
-    publish_batches(path)(marked.coalesce(1), batch_id)
+    publish_batches(path)(marked.repartition(1), batch_id)
 
 
 def start_city_count(
@@ -160,7 +161,7 @@ def start_current_city_count(
         both = before.withColumn("step", F.lit(0)).union(changed.withColumn("step", F.lit(1)))
         newest_name = F.max_by("name", F.when(F.col("name").isNotNull(), F.col("step")))
         codes = both.where(F.col("code").isNotNull()).groupBy("code").agg(F.sum("n").alias("n"), newest_name.alias("name"))
-        publish_batches(f"{out}/codes")(codes.coalesce(1), batch_id)
+        publish_batches(f"{out}/codes")(codes.repartition(1), batch_id)
         codes = latest_version(changed.sparkSession, f"{out}/codes", CODES, before=batch_id + 1)
         named = codes.where(F.col("name").isNotNull()).groupBy("name").agg(F.sum("n").alias("n"))
         _publish_counts(rel.having_min_count(named, min_count), f"{out}/counts", batch_id)

@@ -217,3 +217,20 @@ def test_many_cities_are_counted_in_few_calls(spark, scratch_dir):
     assert [tuple(r) for r in city_streams.city_count_result(spark, out).collect()] == [("Alpha", 60_000)]
     (state,) = queries[1].lastProgress["stateOperators"]
     assert state["numRowsTotal"] <= city_streams.BUCKETS
+
+
+def test_published_counts_are_made_in_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    # Micro-batches run without adaptive execution.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    rows = session.range(0, 50, 1, 1).selectExpr("cast(id % 9 as string) AS name")
+    session.sparkContext.setJobGroup("publish", "counts")
+    try:
+        city_streams._publish_counts(rows.groupBy("name").agg(F.count("*").alias("n")), str(tmp_path / "counts"), 0)
+    finally:
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = session.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("publish") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) >= 7
+    assert city_streams.city_count_result(session, str(tmp_path)).count() == 9
