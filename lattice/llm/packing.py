@@ -17,14 +17,17 @@ rows are packed as often as they occur. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+import threading
 import zlib
 from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate, product
 
@@ -52,6 +55,8 @@ LATIN = re.compile("[\x00-\u024F]*")
 #: Words and parts of words whose ids a Python worker remembers, and how long they can be.
 REMEMBERED = 1 << 19
 SHORT = 32
+#: Seconds without a task after which a Python worker forgets them.
+IDLE = 2
 
 
 class _Remembered(dict):
@@ -126,6 +131,27 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+_waiting: list[threading.Timer] = []
+
+
+def _forget() -> None:
+    word_tokenizer.cache_clear()
+    gc.collect()
+
+
+@contextmanager
+def tokenizer_in_use(path: str) -> Iterator[WordTokenizer]:
+    """This worker's tokenizer. Its words take some 200 MB, which other steps need when packing is over."""
+    while _waiting:
+        _waiting.pop().cancel()
+    try:
+        yield word_tokenizer(path)
+    finally:
+        _waiting.append(threading.Timer(IDLE, _forget))
+        _waiting[-1].daemon = True
+        _waiting[-1].start()
+
+
 def pieces(
     docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, ids: bool = False
 ) -> DataFrame:
@@ -136,25 +162,25 @@ def pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = word_tokenizer(tokenizer)
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                row, out, held = [], [], []
-                for i, data in enumerate(map(words.ids, part[1].to_pylist())):
-                    data += bytes(4)
-                    for start in range(0, len(data), 4 * capacity):
-                        piece = data[start : start + 4 * capacity]
-                        row.append(i)
-                        out.append((start // 4 // capacity, start // 4, len(piece) // 4, zlib.crc32(piece)))
-                        if ids:
-                            held.append(np.frombuffer(piece, dtype="<i4"))
-                number, start, length, crc = np.array(out, dtype=np.int64).reshape(-1, 4).T
-                columns = [part[0].take(pa.array(row, pa.int64())), pa.array(number.astype(np.int32))]
-                columns += [pa.array(start), pa.array(length), pa.array(crc)]
-                if ids:
-                    columns.append(pa.array(held, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names)
+        with tokenizer_in_use(tokenizer) as words:
+            for batch in batches:
+                for first in range(0, len(batch), 256):
+                    part = batch.slice(first, 256)
+                    row, out, held = [], [], []
+                    for i, data in enumerate(map(words.ids, part[1].to_pylist())):
+                        data += bytes(4)
+                        for start in range(0, len(data), 4 * capacity):
+                            piece = data[start : start + 4 * capacity]
+                            row.append(i)
+                            out.append((start // 4 // capacity, start // 4, len(piece) // 4, zlib.crc32(piece)))
+                            if ids:
+                                held.append(np.frombuffer(piece, dtype="<i4"))
+                    number, start, length, crc = np.array(out, dtype=np.int64).reshape(-1, 4).T
+                    columns = [part[0].take(pa.array(row, pa.int64())), pa.array(number.astype(np.int32))]
+                    columns += [pa.array(start), pa.array(length), pa.array(crc)]
+                    if ids:
+                        columns.append(pa.array(held, pa.list_(pa.int32())))
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema[key].dataType.simpleString()
     names = ["key", "piece", "start", "length", "ids_crc32", *(["ids"] if ids else [])]

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -107,6 +108,17 @@ def test_a_packing_is_improved_however_many_pieces_there_are():
         assert sum(n for n, _ in packed) <= 1.02 * fewest(lengths, 100) * times
 
 
+def test_an_idle_worker_forgets_its_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "IDLE", 0.2)
+    with packing.tokenizer_in_use(vocabulary) as first:
+        pass
+    with packing.tokenizer_in_use(vocabulary) as second:
+        time.sleep(0.5)
+        assert second is first
+    time.sleep(1)
+    assert packing.word_tokenizer.cache_info().currsize == 0
+
+
 def test_word_ids_equal_those_of_the_tokenizer(vocabulary):
     encode, own = Tokenizer.from_file(vocabulary).encode, WordTokenizer(vocabulary)
     texts = ["ΣΑΣ ς Σ", "<|endoftext|>a B<|endoftext|>c", "é ́x", "İstanbul ǅ Å", "a\x00b\x7f c\x1cd", "ß½① ²Ⅷ", "don't I'LL we'd"]
