@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from lattice.operators import graph as gr
 from lattice.plans import edges, reference_sql
 from tests.compare import assert_same_rows
 
@@ -34,3 +36,17 @@ def test_edge_query_matches_sql(spark, request, name, where):
     data_dir = request.getfixturevalue(where)
     df = getattr(edges, name)(spark, data_dir)
     assert_same_rows(df, data_dir, reference_sql(name))
+
+
+def pairs_twice(spark):
+    """5,000 pairs, each on two rows seen at different times."""
+    return spark.range(10_000).selectExpr(
+        "id % 5000 AS item", "string(id % 50) AS basket", "timestamp_seconds(id) AS seen_at"
+    )
+
+
+def test_repeats_are_counted_in_all_partitions(spark):
+    found = gr.edge_repeats(pairs_twice(spark)).withColumn("part", F.spark_partition_id())
+    shares = found.groupBy("part").agg(F.count("*").alias("n"), F.max("n_rows"), F.max("n_seen")).collect()
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["n"] for r in shares) == 5000 and {tuple(r)[2:] for r in shares} == {(2, 2)}
