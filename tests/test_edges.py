@@ -50,3 +50,14 @@ def test_repeats_are_counted_in_all_partitions(spark):
     shares = found.groupBy("part").agg(F.count("*").alias("n"), F.max("n_rows"), F.max("n_seen")).collect()
     assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(r["n"] for r in shares) == 5000 and {tuple(r)[2:] for r in shares} == {(2, 2)}
+
+
+def test_summary_deals_rows_by_pair_before_it_groups_them(spark, capsys):
+    found = gr.graph_summary(pairs_twice(spark))
+    assert tuple(found.first()) == (50, 5000, 5000, 10_000, 0)
+    capsys.readouterr()
+    found.explain()
+    n = spark.conf.get("spark.sql.shuffle.partitions")
+    plan = capsys.readouterr().out
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 1 and "hashpartitioning(item" in dealt[0] and f", {n})" in dealt[0]
