@@ -1,24 +1,22 @@
 """Groups of documents linked by the Jaccard similarity of their word shingles.
 
-Exact similarity join by PartEnum signatures (Arasu et al., VLDB 2006). Two sets
-with the wanted similarity differ in few elements, at most ``k`` for their
-sizes. Sizes are cut into bands. In each band the hashed element domain is cut
-into more than ``k`` partitions, so two similar sets agree on at least ``1 + e``
-of them, ``e`` being the partitions beyond ``k + 1``. A set's signatures are
-hashes of its part in single partitions, for its own band and, where a similar
-set may lie there, the next.
+Exact similarity join by prefixes (Chaudhuri et al., ICDE 2006). All sets are
+ordered by the hashes of their elements. Two sets with the wanted similarity
+share most elements, so they share some of the first ones: with ``spare`` more
+elements than needed for one in common, they share more than ``spare``. The
+first elements of a set are its signatures.
 
 Signatures held by few sets give pairs, which stay if they share as many
 signatures as similar sets must. A signature held by many (a passage or a family
-of near copies) is not expanded. A set that holds at most ``e`` such signatures
-and empty partitions still agrees elsewhere with every similar set; the others
-are joined to the holders of their signatures, but for the most widely held
-ones that similar sets can do without. What is connected so far is a family.
-Passages that many documents quote connect unrelated ones, ever more of them in
-a growing table. So a family of more than one block is split by the same rules
-with the elements themselves as signatures. Each family is then compared block
-by block as a matrix product. No candidate is dropped, and no task sees more
-than two blocks. Equal sets are one set throughout.
+of near copies) is not expanded. A set that holds at most ``spare`` such
+signatures still shares others with every similar set; the others are joined to
+the holders of their signatures, but for the most widely held ones that similar
+sets can do without. What is connected so far is a family. Passages that many
+documents quote connect unrelated ones, ever more of them in a growing table. So
+a family of more than one block is split by the same rules with all elements as
+signatures. Each family is then compared block by block. No candidate is
+dropped, and no task sees more than two blocks. Equal sets are one set
+throughout.
 
 Texts without words, null texts included, are linked with nothing. Repeated rows
 are linked by their equal texts. An empty table gives an empty result.
@@ -26,7 +24,6 @@ are linked by their equal texts. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +33,7 @@ from pyspark.sql import functions as F
 
 from lattice.operators.components import connected_components
 from lattice.llm.sifting import sift
-from lattice.llm.shingles import mix, shingle_set
+from lattice.llm.shingles import mix, shingle_sets
 from lattice.operators.storage import materialize
 
 _U = np.uint64
@@ -45,61 +42,19 @@ _U = np.uint64
 FEW = 12
 #: Most elements and sets in one block of a family.
 BLOCK_ELEMENTS, BLOCK_SETS = 1 << 18, 1024
-#: Times that a set with many empty partitions is dealt anew, and a bound for the tiers.
-DEALS, TIERS = 8, 512
-
-
-class Signatures:
-    """Bands and partitions for links of at least ``percent`` per cent."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        # Smaller sets differ from every similar set in nothing.
-        low = next(s for s in range(1, 101) if self.differs(s + self.largest(s)) > 0)
-        self.lows = [low]
-        while self.lows[-1] < 1 << 48:
-            self.lows.append(2 * self.lows[-1])
-
-    def largest(self, size: int) -> int:
-        """Size of the largest set similar to one of ``size``."""
-        return 100 * size // self.percent
-
-    def differs(self, sizes: int) -> int:
-        """Most elements by which similar sets of together ``sizes`` elements differ."""
-        return (100 - self.percent) * sizes // (100 + self.percent)
-
-    def of(self, elements: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
-        """``(signatures, tier, spare)`` for each band and deal of the set.
-
-        Two similar sets share more than ``spare`` signatures in some tier, for
-        the ``spare`` of either.
-        """
-        size = len(elements)
-        if size < self.lows[0]:
-            return
-        own = bisect_right(self.lows, size) - 1
-        for band in (own, own + 1):
-            if band > own and self.largest(size) < self.lows[band]:
-                continue
-            top = self.lows[band + 1] - 1
-            needed = self.differs(2 * top) + 1
-            extra = 2 + needed // 7
-            n = needed + extra
-            used = min(n, self.differs(size + min(self.largest(size), top)) + 1 + extra)
-            for deal in range(DEALS):
-                tier = band * DEALS + deal
-                value = mix(elements, tier + 1)
-                part = ((value >> _U(32)) * _U(n) >> _U(32)).astype(np.int64)
-                sums = np.zeros(n, dtype=_U)
-                np.add.at(sums, part, value)
-                held = np.flatnonzero(np.bincount(part, minlength=n)[:used])
-                found = mix(sums[held] + held.astype(_U), tier + 1)
-                spare = extra - (used - len(held))
-                if spare < 0 and deal == DEALS - 1:
-                    found = np.append(found, mix(np.array([tier], dtype=_U)))
-                yield found, tier, spare
-                if spare >= 0:
-                    break
+
+
+def _spare(size: int, percent: int) -> int:
+    """How many signatures similar sets share beyond one, at least, if either has ``size`` elements."""
+    return min(2 + size // 16, -(-percent * size // 100) - 1)
+
+
+def _prefix(size: int, percent: int) -> int:
+    """How many of its first elements are the signatures of a set of ``size``."""
+    largest = 100 * size // percent
+    if largest == size:
+        return 0  # Every similar set is equal.
+    return min(size, size - -(-percent * size // 100) + 1 + _spare(largest, percent))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -109,44 +64,37 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.R
             yield batch.slice(first, rows)
 
 
-def _fingerprint(elements: np.ndarray) -> int:
-    return int(mix(np.array([mix(elements, 99).sum(dtype=_U) + _U(len(elements))], dtype=_U)).view(np.int64)[0])
-
-
-def _sets(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """``key, size, print`` of every document; equal sets have equal prints, empty ones null."""
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            sets = [shingle_set(t.as_py(), width) for t in batch[1]]
-            prints = [_fingerprint(s) if len(s) else None for s in sets]
-            columns = [batch[0], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "print"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"key {kind}, size long, print long")
+def _prints(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    sizes = np.array([len(s) for s in sets])
+    sums = np.concatenate((np.zeros(1, dtype=_U), np.cumsum(mix(np.concatenate(sets), 99), dtype=_U)))
+    ends = np.cumsum(sizes)
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(_U)).view(np.int64)
 
 
-def _signatures(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """``sig, print, spare``: the signatures of every document's set."""
+def _sets(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """``key, size, print, spare, sigs`` of every document; equal sets have equal prints, empty ones null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scheme = Signatures(percent)
         for batch in _slices(batches):
-            sigs, about = [np.empty(0, dtype=_U)], []
-            for t in batch[0]:
-                elements = shingle_set(t.as_py(), width)
-                own = _fingerprint(elements)
-                for found, tier, spare in scheme.of(elements):
-                    # The tier takes the last bits, which spares a column.
-                    sigs.append((found & ~_U(TIERS - 1)) | _U(tier))
-                    about.append((own, spare, len(found)))
-            table = np.array(about, dtype=np.int64).reshape(-1, 3)
-            columns = [np.concatenate(sigs).view(np.int64)]
-            columns += [np.repeat(table[:, i].astype(kind), table[:, 2]) for i, kind in enumerate((np.int64, np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sig", "print", "spare"])
-
-    return docs.select(text).mapInArrow(run, "sig long, print long, spare int")
+            sets = shingle_sets(batch[1].to_pylist(), width)
+            sizes = [len(s) for s in sets]
+            columns = [
+                batch[0],
+                pa.array(sizes, pa.int64()),
+                pa.array(_prints(sets), mask=np.array(sizes) == 0),
+                pa.array([_spare(n, percent) for n in sizes], pa.int32()),
+                _lists([s[: _prefix(len(s), percent)] for s in sets]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "print", "spare", "sigs"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(run, f"key {kind}, size long, print long, spare int, sigs array<long>")
 
 
 def _elements(docs: DataFrame, text: str, width: int) -> DataFrame:
@@ -157,14 +105,13 @@ def _elements(docs: DataFrame, text: str, width: int) -> DataFrame:
         done = set()
         for batch in _slices(batches):
             right = []
-            sets = [shingle_set(t.as_py(), width) for t in batch[3]]
-            for s, p in zip(sets, batch[2].to_pylist()):
-                right.append(bool(len(s)) and p not in done and _fingerprint(s) == p)
+            sets = shingle_sets(batch[3].to_pylist(), width)
+            for s, own, p in zip(sets, _prints(sets).tolist(), batch[2].to_pylist()):
+                right.append(bool(len(s)) and p not in done and own == p)
                 if right[-1]:
                     done.add(p)
             right = pa.array(right, pa.bool_())
-            lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], names).filter(right)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], _lists(sets)], names).filter(right)
 
     schema = "component long, blocks int, print long, elements array<long>"
     return docs.select("component", "blocks", "print", text).mapInArrow(run, schema)
@@ -221,34 +168,37 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
 
 def _shared(held: DataFrame) -> DataFrame:
     """``sig, print, spare, holders`` of signatures that several sets hold, each set once."""
-    by_sig = F.expr("lag(print) OVER (PARTITION BY sig ORDER BY print)")
-    once = held.withColumn("_before", by_sig).where("_before IS NULL OR _before != print").drop("_before")
+    by_print = "OVER (PARTITION BY sig ORDER BY print)"
+    near = {"_before": F.expr(f"lag(print) {by_print}"), "_after": F.expr(f"lead(print) {by_print}")}
+    # Most signatures have one holder and leave here, before the count.
+    first = "_before IS NULL AND _after IS NOT NULL OR _before != print"
+    once = held.withColumns(near).where(first).drop(*near)
     return materialize(once.withColumn("holders", F.expr("count(*) OVER (PARTITION BY sig)")).where("holders > 1"))
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that connect all similar sets, from ``sig, tier, print, spare, holders``.
+    """Edges ``a, b`` that connect all similar sets, from ``sig, print, spare, holders``.
 
-    Similar sets share more than ``spare`` signatures in some tier, for the ``spare`` of either.
+    Similar sets share more than ``spare`` signatures, for the ``spare`` of either.
     """
     many = shared.where(F.col("holders") > FEW)
     left = F.min("spare") - F.count_if(F.col("holders") > FEW)
-    spares = shared.groupBy("print", "tier").agg(left.alias("left"))
+    spares = shared.groupBy("print").agg(left.alias("left"))
 
     # Pairs that share enough signatures, counting widely held ones as shared.
-    few = shared.where(F.col("holders") <= FEW).groupBy("sig", "tier")
-    lists = few.agg(F.sort_array(F.collect_list("print")).alias("m")).groupBy("m", "tier").agg(F.count("*").alias("n"))
+    few = shared.where(F.col("holders") <= FEW).groupBy("sig")
+    lists = few.agg(F.sort_array(F.collect_list("print")).alias("m")).groupBy("m").agg(F.count("*").alias("n"))
     pairs = (
-        lists.select("m", "tier", "n", F.posexplode("m").alias("i", "a"))
-        .select("tier", "n", "a", F.explode(F.slice("m", F.col("i") + 2, FEW)).alias("b"))
-        .groupBy("a", "b", "tier")
+        lists.select("m", "n", F.posexplode("m").alias("i", "a"))
+        .select("n", "a", F.explode(F.slice("m", F.col("i") + 2, FEW)).alias("b"))
+        .groupBy("a", "b")
         .agg(F.sum("n").alias("n"))
     )
     for side in ("a", "b"):
-        pairs = pairs.join(spares.withColumnRenamed("print", side), [side, "tier"]).where("n > left").drop("left")
+        pairs = pairs.join(spares.withColumnRenamed("print", side), side).where("n > left").drop("left")
 
     # The least held signature that similar sets share is never among the `spare` most widely held ones of either.
-    place = F.expr("row_number() OVER (PARTITION BY print, tier ORDER BY holders DESC, sig DESC)")
+    place = F.expr("row_number() OVER (PARTITION BY print ORDER BY holders DESC, sig DESC)")
     exposed = many.withColumn("_place", place).where("_place > spare")
     first = exposed.groupBy("sig").agg(F.min("print").alias("b"))
     return pairs.select("a", "b").union(exposed.join(first, "sig").select(F.col("print").alias("a"), "b"))
@@ -264,7 +214,7 @@ def link_groups(
     component is the smallest key reachable by links.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = materialize(_sets(docs, "key", "text", width))
+    sets = materialize(_sets(docs, "key", "text", width, percent))
 
     def members(edges: DataFrame) -> DataFrame:
         """One document for each set on an edge, with its family and the blocks of that."""
@@ -278,14 +228,13 @@ def link_groups(
         maybe, _ = sift(docs, "key", some.select("_key"))
         return _elements(maybe.join(some, F.col("key").eqNullSafe(F.col("_key"))), "text", width)
 
-    shared = _shared(_signatures(docs, "text", width, percent))
-    found = members(_candidates(shared.withColumn("tier", F.col("sig").bitwiseAND(TIERS - 1))))
+    found = members(_candidates(_shared(sets.select(F.explode("sigs").alias("sig"), "print", "spare"))))
     large = found.where("blocks > 1")
     if not large.isEmpty():
         # Single elements as signatures: similar sets share `percent` per cent of either.
         spare = F.ceil(F.size("elements") * percent / 100).cast("int") - 1
         held = elements(large).select(F.explode("elements").alias("sig"), "print", spare.alias("spare"))
-        found = found.where("blocks = 1").union(members(_candidates(_shared(held).withColumn("tier", F.lit(0)))))
+        found = found.where("blocks = 1").union(members(_candidates(_shared(held))))
     groups = connected_components(_family_links(elements(found), percent))
 
     grouped = sets.where("print IS NOT NULL").join(groups, F.col("print") == F.col("node"), "left")

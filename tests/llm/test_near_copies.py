@@ -1,12 +1,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lattice.llm import jaccard
 from lattice.operators.components import connected_components
 from lattice.llm.jaccard import link_groups
+from lattice.llm.shingles import BLOCK, shingle_set, shingle_sets
 from tests.llm.rows import ODD, prose, table
 
 
@@ -101,3 +103,28 @@ def test_very_many_copies_of_one_row(spark):
     near = spark.createDataFrame([(3, edited(text, 1, 1))], "doc_id long, text string")
     found = link_groups(rows.union(near)).groupBy("doc_id", "component_id").count()
     assert sorted(tuple(r) for r in found.collect()) == [(3, 3, 1), (7, 3, 50_000)]
+
+
+def test_texts_hashed_together_have_the_same_shingles():
+    texts = [text for _, text in ODD] + [prose(i, i) for i in range(1, 300)] + ["word " * (BLOCK // 4), "last"]
+    together = shingle_sets(texts)
+    assert len(together) == len(texts)
+    assert all(np.array_equal(a, shingle_set(text)) for a, text in zip(together, texts))
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 95])
+def test_similar_sets_share_more_signatures_than_they_can_spare(percent):
+    draw = random.Random(percent)
+    for _ in range(3000):
+        common = draw.randrange(1, 400)
+        rest = common * (100 - percent) // percent
+        left = draw.randint(0, rest)
+        ids = draw.sample(range(10**6), common + rest)
+        a, b = sorted(ids[: common + left]), sorted(ids[:common] + ids[common + left :])
+        if a != b:
+            shared = set(a[: jaccard._prefix(len(a), percent)]) & set(b[: jaccard._prefix(len(b), percent)])
+            assert len(shared) > max(jaccard._spare(len(a), percent), jaccard._spare(len(b), percent))
+
+
+def test_few_signatures_for_each_set():
+    assert all(jaccard._prefix(size, 80) <= 5 + 0.28 * size for size in range(1, 5000))
